@@ -112,10 +112,20 @@ def _standings_write(wh: Warehouse, spec: TableSpec, keys: list[str], file_date:
     return Write(spec.name, spec, build)
 
 
+DRIVER_KEYS = ["race_year", "driver_name", "driver_nationality"]
+
+
+def season_refresh_write(wh: Warehouse, spec: TableSpec, keys: list[str], file_date: str) -> Write:
+    """Recomputes the touched seasons whole and replaces their partitions (no stale rows)."""
+    def build():
+        rows = standings(touched_season_rows(wh.read(T.RACE_RESULTS), file_date), keys)
+        return ("partitions" if wh.exists(spec) else "create"), rows
+
+    return Write(spec.name, spec, build)
+
+
 def driver_standings_write(wh: Warehouse, file_date: str) -> Write:
-    return _standings_write(
-        wh, T.DRIVER_STANDINGS, ["race_year", "driver_name", "driver_nationality"], file_date
-    )
+    return _standings_write(wh, T.DRIVER_STANDINGS, DRIVER_KEYS, file_date)
 
 
 def constructor_standings_write(wh: Warehouse, file_date: str) -> Write:
