@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -34,6 +35,9 @@ from podium.session import scoped_conf
 # Above this many distinct partition values a write filters the table with a semi-join
 # instead of a literal IN list.
 MAX_LISTED_PARTITIONS = 20_000
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+# Settings a run of several concurrent writes applies once, around all of them.
+RUN_SETTINGS = {OVERWRITE_MODE: "dynamic", "spark.sql.session.timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -72,21 +76,28 @@ class Write:
     ``build`` returns ``(mode, rows)``: ``"full"`` replaces the table, ``"partitions"``
     replaces the partitions present in ``rows``, ``"create"`` makes a missing table, and
     ``"append"`` adds rows. ``build`` may raise :class:`MergeConflict`; the table then stays
-    as it was and the step is recorded as failed.
+    as it was and the step is recorded as failed. A write whose rows do not depend on its own
+    table (``reads_target=False``, a snapshot from raw files) replaces the table directly:
+    repeating it after a stop gives the same table, so it needs no staged copy.
     """
 
     step: str
     spec: TableSpec
     build: Callable[[], tuple[str, DataFrame]]
+    reads_target: bool = True
 
 
 StepHook = Callable[[str, str], None]
 
 
 class Journal:
-    """Steps done per run, kept as a small Parquet table in the warehouse folder."""
+    """Steps done per run, kept as small Parquet files in the warehouse folder.
 
-    SCHEMA = "run_id STRING, step STRING, state STRING, at TIMESTAMP"
+    Each step of a run records into its own folder (``run_id=<run>/step=<step>``), so steps
+    that run concurrently never write to the same place.
+    """
+
+    SCHEMA = "state STRING, at TIMESTAMP"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -95,9 +106,8 @@ class Journal:
     def states(self, run_id: str) -> dict[str, str]:
         try:
             rows = (
-                self.spark.read.schema(self.SCHEMA)
-                .parquet(self.path)
-                .where(F.col("run_id") == run_id)
+                self.spark.read.schema(self.SCHEMA + ", step STRING")
+                .parquet(f"{self.path}/run_id={run_id}")
                 .select("step", "state")
                 .collect()
             )
@@ -106,12 +116,11 @@ class Journal:
         return {r["step"]: r["state"] for r in rows}
 
     def record(self, run_id: str, step: str, state: str) -> None:
-        row = [(run_id, step, state, datetime.now(timezone.utc).replace(tzinfo=None))]
+        at = datetime.now(timezone.utc).replace(tzinfo=None)
         (
-            self.spark.createDataFrame(row, self.SCHEMA)
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(self.path)
+            self.spark.sql("SELECT :state AS state, :at AS at", args={"state": state, "at": at})
+            .write.mode("overwrite")
+            .parquet(f"{self.path}/run_id={run_id}/step={step}")
         )
 
 
@@ -146,11 +155,16 @@ class Warehouse:
         return self.spark.table(self.table_name(spec)).select(*spec.names)
 
     # -- content builders -----------------------------------------------------------------
-    def touched(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Stored rows of the partitions that ``rows`` holds, NULL partition included."""
+    def touched(self, spec: TableSpec, rows: DataFrame, values: list | None = None) -> DataFrame:
+        """Stored rows of the partitions that ``rows`` holds, NULL partition included.
+
+        ``values``, if known, lists those partitions; more than ``MAX_LISTED_PARTITIONS``
+        switches to a semi-join.
+        """
         p = spec.partition
         target = self.read(spec)
-        values = [r[0] for r in rows.select(p).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()]
+        if values is None:
+            values = [r[0] for r in rows.select(p).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()]
         if len(values) <= MAX_LISTED_PARTITIONS:
             present = [v for v in values if v is not None]
             cond: Column = F.col(p).isin(present) if present else F.lit(False)
@@ -169,11 +183,23 @@ class Warehouse:
         source = align(source, spec.names, spec.types)
         if not self.exists(spec):
             return "create", source
-        if spec.partition is not None and spec.partition in keys:
-            target, mode = self.touched(spec, source), "partitions"
+        p = spec.partition
+        partitioned = p is not None and p in keys
+        # One pass over the source: its partitions, and whether any key repeats.
+        per_key = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+        group = [p] if partitioned else []
+        stats = (
+            per_key.groupBy(*group).agg(F.max("_copies").alias("_copies"))
+            .limit(MAX_LISTED_PARTITIONS + 1).collect()
+        )
+        if partitioned:
+            values = [r[0] for r in stats] if len(stats) <= MAX_LISTED_PARTITIONS else None
+            target, mode = (self.touched(spec, source, values) if values is not None
+                            else self.touched(spec, source)), "partitions"
         else:
             target, mode = self.read(spec), "full"
-        check_conflicts(target, source, keys, null_safe)
+        if any((r["_copies"] or 0) > 1 for r in stats):
+            check_conflicts(target, source, keys, null_safe)
         return mode, merge_rows(target, source, keys, null_safe)
 
     def merge_columns_rows(
@@ -195,17 +221,18 @@ class Warehouse:
         """Stores ``rows`` (already complete) into the table according to ``mode``."""
         name = self.table_name(spec)
         ordered = rows.select(*spec.storage_order())
-        if mode == "create" or not self.exists(spec):
+        if mode in ("create", "full") or not self.exists(spec):
+            # Replaces the table whole, whatever the partition overwrite setting.
             writer = ordered.write.format("parquet").mode("overwrite")
             if spec.partition:
                 writer = writer.partitionBy(spec.partition)
             writer.saveAsTable(name)
-        elif mode == "full":
-            with scoped_conf(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-                ordered.write.insertInto(name, overwrite=True)
         elif mode == "partitions":
-            with scoped_conf(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            if self.spark.conf.get(OVERWRITE_MODE, "static").lower() == "dynamic":
                 ordered.write.insertInto(name, overwrite=True)
+            else:
+                with scoped_conf(self.spark, {OVERWRITE_MODE: "dynamic"}):
+                    ordered.write.insertInto(name, overwrite=True)
         elif mode == "append":
             ordered.write.insertInto(name)
         else:
@@ -228,6 +255,7 @@ class Warehouse:
         found = [(m, n) for m, n in staged if self.spark.catalog.tableExists(n)]
         if found:
             mode, staging = found[0]
+            rows = self.spark.table(staging)
         else:
             try:
                 mode, rows = write.build()
@@ -236,20 +264,24 @@ class Warehouse:
                 if on_step:
                     on_step(write.step, "failed")
                 return "failed"
-            staging = self._staging_name(run_id, write.step, mode)
-            (
-                rows.select(*write.spec.names)
-                .write.format("parquet")
-                .mode("overwrite")
-                .saveAsTable(staging)
-            )
+            staging = None
+            if write.reads_target or mode != "full":
+                staging = self._staging_name(run_id, write.step, mode)
+                (
+                    rows.select(*write.spec.names)
+                    .write.format("parquet")
+                    .mode("overwrite")
+                    .saveAsTable(staging)
+                )
+                rows = self.spark.table(staging)
         if on_step:
             on_step(write.step, "staged")
-        self.publish(write.spec, mode, self.spark.table(staging))
+        self.publish(write.spec, mode, rows)
         if on_step:
             on_step(write.step, "published")
         self.journal.record(run_id, write.step, "published")
-        self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        if staging is not None:
+            self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
         return "ok"
 
     # -- table maintenance ------------------------------------------------------------------
@@ -286,3 +318,30 @@ class Warehouse:
 
     def row_count(self, spec: TableSpec) -> int:
         return self.read(spec).count() if self.exists(spec) else 0
+
+
+def run_levels(
+    wh: Warehouse, levels: Sequence[Sequence[Write]], run_id: str | None = None,
+    on_step: StepHook | None = None, workers: int = 8,
+) -> dict[str, str]:
+    """Runs writes level by level; the writes of one level are independent and run concurrently.
+
+    Each write is a separate Spark job submitted from its own thread, so small tables do not
+    wait for each other. The first failure other than a merge conflict stops the run after its
+    level; a restart with the same ``run_id`` finishes it.
+    """
+    run_id = run_id or uuid.uuid4().hex[:12]
+    done = wh.journal.states(run_id)
+    outcomes: dict[str, str] = {}
+    with scoped_conf(wh.spark, RUN_SETTINGS), ThreadPoolExecutor(max_workers=workers) as pool:
+        for level in levels:
+            futures = {w.spec.name: pool.submit(wh.commit, w, run_id, on_step, done) for w in level}
+            errors = []
+            for name, future in futures.items():
+                try:
+                    outcomes[name] = future.result()
+                except Exception as error:  # re-raised once the level has settled
+                    errors.append(error)
+            if errors:
+                raise errors[0]
+    return outcomes

@@ -15,33 +15,39 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.plans.warehouse import StepHook, Warehouse
+from podium.plans.warehouse import StepHook, Warehouse, Write, run_levels
 from podium.racing import presentation as P
 from podium.racing import tables as T
-from podium.racing.ingest import LOADS, UTC, load_write
-from podium.session import ensure_checkpoint_dir, scoped_conf
+from podium.racing.ingest import LOADS, load_write
+from podium.session import ensure_checkpoint_dir
 from podium.sources.drops import DropZone
 
 
+def drop_writes(
+    spark: SparkSession, wh: Warehouse, zone: DropZone, file_date: str, data_source: str = "",
+    now: datetime | None = None,
+) -> list[list[Write]]:
+    """The twelve writes of a drop in dependency levels: loads, then race_results and scored
+    finishes, then the two standings (which read race_results)."""
+    loads = [load_write(spark, wh, zone, raw, file_date, data_source, now) for raw, _, _ in LOADS]
+    return [
+        loads,
+        [P.race_results_write(wh, file_date, now),
+         P.calculated_race_results_write(spark, wh, file_date, now)],
+        [P.driver_standings_write(wh, file_date), P.constructor_standings_write(wh, file_date)],
+    ]
+
+
 def process_drop(
     spark: SparkSession, wh: Warehouse, zone: DropZone, file_date: str, data_source: str = "",
     now: datetime | None = None, run_id: str | None = None, on_step: StepHook | None = None,
 ) -> dict[str, str]:
-    """Runs the twelve writes of one drop; returns the outcome of each (ok, failed, skipped)."""
-    run_id = run_id or uuid.uuid4().hex[:12]
-    writes = [load_write(spark, wh, zone, raw, file_date, data_source, now) for raw, _, _ in LOADS]
-    writes += [
-        P.race_results_write(wh, file_date, now),
-        P.driver_standings_write(wh, file_date),
-        P.constructor_standings_write(wh, file_date),
-        P.calculated_race_results_write(spark, wh, file_date, now),
-    ]
-    done = wh.journal.states(run_id)
-    outcomes = {}
-    with scoped_conf(spark, UTC):
-        for write in writes:
-            outcomes[write.spec.name] = wh.commit(write, run_id, on_step, done)
-    return outcomes
+    """Runs the twelve writes of one drop; returns the outcome of each (ok, failed, skipped).
+
+    Writes of one level are independent and run concurrently as separate Spark jobs.
+    """
+    levels = drop_writes(spark, wh, zone, file_date, data_source, now)
+    return run_levels(wh, levels, run_id or uuid.uuid4().hex[:12], on_step)
 
 
 def stored_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.scalars import full_name, parse_date, parse_timestamp
 from podium.operators.conform import keep_first, snake_case_columns, stamp_lineage
-from podium.plans.warehouse import StepHook, Warehouse, Write
+from podium.plans.warehouse import StepHook, Warehouse, Write, run_levels
 from podium.racing import tables as T
 from podium.session import scoped_conf
 from podium.sources.drops import Dataset, DropZone
@@ -114,7 +114,7 @@ def load_write(
             return wh.upsert_rows(spec, rows, null_safe=null_safe)
         return "full", rows
 
-    return Write(spec.name, spec, build)
+    return Write(spec.name, spec, build, reads_target=bool(spec.keys))
 
 
 def ingest(
@@ -133,11 +133,12 @@ def ingest_batch(
     now: datetime | None = None, run_id: str | None = None, on_step: StepHook | None = None,
 ) -> DataFrame:
     """Loads all eight datasets of a drop; one row per table with source and stored row counts."""
-    report = []
-    for raw_ds, spec, _ in LOADS:
-        ingest(spark, wh, zone, raw_ds, file_date, data_source, now, run_id=run_id, on_step=on_step)
-        source_rows = zone.read(spark, raw_ds, file_date).count()
-        report.append((spec.name, source_rows, wh.row_count(spec)))
+    writes = [load_write(spark, wh, zone, raw, file_date, data_source, now) for raw, _, _ in LOADS]
+    run_levels(wh, [writes], run_id, on_step)
+    report = [
+        (spec.name, zone.read(spark, raw_ds, file_date).count(), wh.row_count(spec))
+        for raw_ds, spec, _ in LOADS
+    ]
     return spark.createDataFrame(
         report, "table_name STRING, source_rows BIGINT, stored_rows BIGINT"
     )
