@@ -57,7 +57,7 @@ def teammate_components(season_results: DataFrame, max_rounds: int = 100) -> Dat
 TEAMMATE_COMPONENTS_SQL = f"""WITH RECURSIVE {STORED_RESULTS_SQL}, {LATEST_RACES_SQL}, {SEASON_RESULTS_SQL},
 m AS (SELECT DISTINCT race_year, constructor_id, driver_id FROM season_results),
 e AS (SELECT a.driver_id AS s, b.driver_id AS d FROM m a JOIN m b
-      ON a.race_year IS NOT DISTINCT FROM b.race_year AND a.constructor_id = b.constructor_id),
+      ON a.race_year = b.race_year AND a.constructor_id = b.constructor_id),
 reach(s, d) AS (SELECT DISTINCT driver_id, driver_id FROM m
                 UNION SELECT reach.s, e.d FROM reach JOIN e ON reach.d = e.s),
 c AS (SELECT s AS driver_id, min(d) AS component_id FROM reach GROUP BY s)
