@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from podium.racing import archive as A
 from podium.racing import graphs as G
 from podium.racing import laps as L
+from podium.racing import models as M
 from podium.racing import quality as Q
 from podium.racing import results as R
 
@@ -181,3 +182,16 @@ def teammate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def driver_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return G.driver_pagerank(_season_results(spark, folder))
+
+
+def finish_position_model(spark: SparkSession, folder: str) -> DataFrame:
+    qualifying = A.kept_qualifying(A.read_raw(spark, folder, "raw_qualifying"))
+    return M.finish_position_model(_season_results(spark, folder), qualifying)
+
+
+def retirement_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return M.retirement_risk_model(_season_results(spark, folder))
+
+
+def lap_time_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return M.lap_time_forecast(_laps(spark, folder), _stops(spark, folder), _races(spark, folder))
