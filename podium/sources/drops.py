@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -45,10 +46,18 @@ class DropZone:
         )
 
     def read(self, spark: SparkSession, dataset: Dataset, file_date: str) -> DataFrame:
-        """Reads one drop of one dataset and no other drop."""
-        return (
-            spark.read.format(dataset.format)
-            .schema(dataset.schema)
-            .options(**dataset.options)
-            .load(self.path(dataset, file_date))
-        )
+        """Reads one drop of one dataset and no other drop.
+
+        A drop that delivers no file for the dataset reads as no rows, with the declared schema.
+        """
+        try:
+            return (
+                spark.read.format(dataset.format)
+                .schema(dataset.schema)
+                .options(**dataset.options)
+                .load(self.path(dataset, file_date))
+            )
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], dataset.schema)
