@@ -40,14 +40,17 @@ def stamp_lineage(
     )
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def keep_first(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], tiebreak: bool = True
+) -> DataFrame:
     """One row per key (NULL counts as a value): the first by ``order``.
 
-    Ties left by ``order`` are broken by every column, so the survivor is repeatable. Spark
-    plans ``row_number() = 1`` with a group limit ahead of the shuffle, so only candidate
-    rows travel.
+    With ``tiebreak``, ties left by ``order`` are broken by every column, so the survivor is
+    repeatable even between rows that differ elsewhere. Without it, only the key, the order and
+    the columns used downstream are read; use that when ties can only be exact copies. Spark
+    plans ``row_number() = 1`` with a group limit, so only candidate rows are sorted.
     """
-    tiebreak = [F.col(c).asc_nulls_first() for c in df.columns]
+    tiebreak = [F.col(c).asc_nulls_first() for c in df.columns] if tiebreak else []
     window = Window.partitionBy(*keys).orderBy(*order, *tiebreak)
     return (
         df.withColumn("_keep_rank", F.row_number().over(window))

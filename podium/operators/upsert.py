@@ -135,11 +135,9 @@ def final_state(
     This replaces a replay of all batches one after another by a single shuffle on the key.
     """
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    keyed = batches.where(~any_null)
     window = Window.partitionBy(*keys).orderBy(F.col(batch_column).desc(), *order)
-    latest = (
-        keyed.withColumn("_latest", F.row_number().over(window))
-        .where(F.col("_latest") == 1)
+    return (
+        batches.withColumn("_latest", F.row_number().over(window))
+        .where((F.col("_latest") == 1) | any_null)
         .drop("_latest")
     )
-    return latest.unionByName(batches.where(any_null))

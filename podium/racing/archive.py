@@ -55,13 +55,13 @@ def kept_qualifying(raw_qualifying: DataFrame, require_driver: bool = False) ->
     rows = raw_qualifying.where(F.col("raceId").isNotNull())
     if require_driver:
         rows = rows.where(F.col("driverId").isNotNull())
-    kept = keep_first(rows, ["qualifyId"], [F.col("file_date").desc()])
+    kept = keep_first(rows, ["qualifyId"], [F.col("file_date").desc()], tiebreak=False)
     return snake_case_columns(kept)
 
 
 def latest_races(raw_races: DataFrame) -> DataFrame:
     """Each race's row from the latest drop: race_id, race_year, circuit_id, date, name."""
-    latest = keep_first(raw_races, ["raceId"], [F.col("file_date").desc()])
+    latest = keep_first(raw_races, ["raceId"], [F.col("file_date").desc()], tiebreak=False)
     return latest.select(
         F.col("raceId").alias("race_id"), F.col("year").alias("race_year"),
         F.col("circuitId").alias("circuit_id"), "date", "name",
@@ -81,7 +81,11 @@ def stored_results(raw_results: DataFrame, through: str | None = None) -> DataFr
     drop that key is unique, so the sequential loads reduce to one shuffle on the key.
     """
     rows = raw_results if through is None else raw_results.where(F.col("file_date") <= through)
-    per_drop = keep_first(rows, ["file_date", "raceId", "driverId"], [F.col("resultId").asc()])
+    # Both steps group within a race, so one hash partitioning by race serves them and the
+    # later join to races. Rows equal in (file_date, resultId) are copies, so ties need no
+    # tiebreak and only the columns used downstream are read.
+    by_race = rows.repartition("raceId")
+    per_drop = keep_first(by_race, ["file_date", "raceId", "driverId"], [F.col("resultId").asc()], tiebreak=False)
     final = final_state(per_drop, ["resultId", "raceId"], "file_date")
     return snake_case_columns(final.drop("statusId"))
 
