@@ -18,12 +18,14 @@ a time, and no atomic commit across the partitions of one publish.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,6 +141,7 @@ class Warehouse:
                 f"LOCATION '{self.root}/{zone}'"
             )
         self.journal = Journal(spark, f"{self.root}/_journal")
+        self._local = threading.local()
 
     # -- naming and reading -------------------------------------------------------------
     def database(self, zone: str) -> str:
@@ -183,6 +186,9 @@ class Warehouse:
         source = align(source, spec.names, spec.types)
         if not self.exists(spec):
             return "create", source
+        # The source is read by the statistics pass, maybe the conflict check, and the merge:
+        # keep it after the first read instead of parsing the drop's files again.
+        source = self._pin(source)
         p = spec.partition
         partitioned = p is not None and p in keys
         # One pass over the source: its partitions, and whether any key repeats.
@@ -213,6 +219,19 @@ class Warehouse:
         check_conflicts(target, source, keys)
         return "full", merge_columns(target, source, keys, update_columns, now=now)
 
+    def _pin(self, df: DataFrame) -> DataFrame:
+        """Persists ``df`` until the current thread's write has staged its rows."""
+        pinned = df.persist(StorageLevel.MEMORY_AND_DISK)
+        if not hasattr(self._local, "pinned"):
+            self._local.pinned = []
+        self._local.pinned.append(pinned)
+        return pinned
+
+    def _release(self) -> None:
+        for df in getattr(self._local, "pinned", None) or []:
+            df.unpersist()
+        self._local.pinned = []
+
     # -- publishing -------------------------------------------------------------------------
     def _staging_name(self, run_id: str, step: str, mode: str) -> str:
         return f"{self.database('staging')}.s_{run_id}_{step}_{mode}"
@@ -260,19 +279,26 @@ class Warehouse:
             try:
                 mode, rows = write.build()
             except MergeConflict:
+                self._release()
                 self.journal.record(run_id, write.step, "failed")
                 if on_step:
                     on_step(write.step, "failed")
                 return "failed"
+            except BaseException:
+                self._release()
+                raise
             staging = None
             if write.reads_target or mode != "full":
                 staging = self._staging_name(run_id, write.step, mode)
-                (
-                    rows.select(*write.spec.names)
-                    .write.format("parquet")
-                    .mode("overwrite")
-                    .saveAsTable(staging)
-                )
+                try:
+                    (
+                        rows.select(*write.spec.names)
+                        .write.format("parquet")
+                        .mode("overwrite")
+                        .saveAsTable(staging)
+                    )
+                finally:
+                    self._release()
                 rows = self.spark.table(staging)
         if on_step:
             on_step(write.step, "staged")

@@ -23,18 +23,32 @@ from podium.session import ensure_checkpoint_dir
 from podium.sources.drops import DropZone
 
 
+# Above this many races in one drop, presentation jobs read results without a race list.
+MAX_LISTED_RACES = 20_000
+
+
+def drop_races(spark: SparkSession, zone: DropZone, file_date: str) -> list | None:
+    """Race ids the drop's results deliver, or None when there are too many to list."""
+    races = [
+        r[0] for r in zone.read(spark, T.RESULTS_RAW, file_date).select("raceId").distinct()
+        .where(F.col("raceId").isNotNull()).limit(MAX_LISTED_RACES + 1).collect()
+    ]
+    return races if len(races) <= MAX_LISTED_RACES else None
+
+
 def drop_writes(
-    spark: SparkSession, wh: Warehouse, zone: DropZone, file_date: str, data_source: str = "",
-    now: datetime | None = None,
+    spark: SparkSession, wh: Warehouse, zone: DropZone, file_date: str, data_source: str,
+    now: datetime | None, races: list | None, shared: P.SeasonRows,
 ) -> list[list[Write]]:
     """The twelve writes of a drop in dependency levels: loads, then race_results and scored
     finishes, then the two standings (which read race_results)."""
     loads = [load_write(spark, wh, zone, raw, file_date, data_source, now) for raw, _, _ in LOADS]
     return [
         loads,
-        [P.race_results_write(wh, file_date, now),
-         P.calculated_race_results_write(spark, wh, file_date, now)],
-        [P.driver_standings_write(wh, file_date), P.constructor_standings_write(wh, file_date)],
+        [P.race_results_write(wh, file_date, now, races),
+         P.calculated_race_results_write(spark, wh, file_date, now, races)],
+        [P.driver_standings_write(wh, file_date, shared),
+         P.constructor_standings_write(wh, file_date, shared)],
     ]
 
 
@@ -46,8 +60,13 @@ def process_drop(
 
     Writes of one level are independent and run concurrently as separate Spark jobs.
     """
-    levels = drop_writes(spark, wh, zone, file_date, data_source, now)
-    return run_levels(wh, levels, run_id or uuid.uuid4().hex[:12], on_step)
+    races = drop_races(spark, zone, file_date)
+    shared = P.SeasonRows(wh, file_date, races)
+    levels = drop_writes(spark, wh, zone, file_date, data_source, now, races, shared)
+    try:
+        return run_levels(wh, levels, run_id or uuid.uuid4().hex[:12], on_step)
+    finally:
+        shared.release()
 
 
 def stored_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:

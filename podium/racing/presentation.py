@@ -7,8 +7,11 @@ every rank of its season, and no other season.
 
 from __future__ import annotations
 
+import threading
+import uuid
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -70,19 +73,29 @@ def standings(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def touched_seasons(race_results: DataFrame, file_date: str) -> DataFrame:
+def drop_rows(table: DataFrame, file_date: str, races: list | None = None) -> DataFrame:
+    """Rows last written by drop ``file_date``.
+
+    ``races``, when known, lists the races the drop delivered: such rows can only sit in those
+    race partitions, so the read prunes every other partition.
+    """
+    rows = table.where(F.col("file_date") == file_date)
+    return rows if races is None else rows.where(F.col("race_id").isin(races))
+
+
+def touched_seasons(race_results: DataFrame, file_date: str, races: list | None = None) -> DataFrame:
     """Distinct seasons of the rows last written by drop ``file_date``."""
-    return race_results.where(F.col("file_date") == file_date).select("race_year").distinct()
+    return drop_rows(race_results, file_date, races).select("race_year").distinct()
 
 
-def touched_season_rows(race_results: DataFrame, file_date: str) -> DataFrame:
+def touched_season_rows(race_results: DataFrame, file_date: str, races: list | None = None) -> DataFrame:
     """All rows, from any drop, of the seasons the drop touched; NULL seasons never match.
 
     The touched seasons are few (bounded by the number of seasons), so they become a literal
     list that Parquet row-group statistics use to skip other seasons' files.
     """
     seasons = [
-        r[0] for r in touched_seasons(race_results, file_date)
+        r[0] for r in touched_seasons(race_results, file_date, races)
         .where(F.col("race_year").isNotNull()).limit(MAX_LISTED_SEASONS + 1).collect()
     ]
     if len(seasons) <= MAX_LISTED_SEASONS:
@@ -92,9 +105,11 @@ def touched_season_rows(race_results: DataFrame, file_date: str) -> DataFrame:
     )
 
 
-def race_results_write(wh: Warehouse, file_date: str, now: datetime | None = None) -> Write:
+def race_results_write(
+    wh: Warehouse, file_date: str, now: datetime | None = None, races: list | None = None
+) -> Write:
     def build():
-        results = wh.read(T.RESULTS).where(F.col("file_date") == file_date)
+        results = drop_rows(wh.read(T.RESULTS), file_date, races)
         rows = widen_results(
             results, wh.read(T.RACES), wh.read(T.CIRCUITS), wh.read(T.DRIVERS),
             wh.read(T.CONSTRUCTORS), now,
@@ -104,9 +119,32 @@ def race_results_write(wh: Warehouse, file_date: str, now: datetime | None = Non
     return Write(T.RACE_RESULTS.name, T.RACE_RESULTS, build)
 
 
-def _standings_write(wh: Warehouse, spec: TableSpec, keys: list[str], file_date: str) -> Write:
+class SeasonRows:
+    """The touched seasons' race_results rows of one drop, read once for both standings jobs."""
+
+    def __init__(self, wh: Warehouse, file_date: str, races: list | None = None):
+        self.wh, self.file_date, self.races = wh, file_date, races
+        self._rows: DataFrame | None = None
+        self._lock = threading.Lock()
+
+    def get(self) -> DataFrame:
+        with self._lock:
+            if self._rows is None:
+                self._rows = touched_season_rows(
+                    self.wh.read(T.RACE_RESULTS), self.file_date, self.races
+                ).persist(StorageLevel.MEMORY_AND_DISK)
+            return self._rows
+
+    def release(self) -> None:
+        if self._rows is not None:
+            self._rows.unpersist()
+
+
+def _standings_write(
+    wh: Warehouse, spec: TableSpec, keys: list[str], file_date: str, shared: SeasonRows | None = None
+) -> Write:
     def build():
-        rows = touched_season_rows(wh.read(T.RACE_RESULTS), file_date)
+        rows = (shared or SeasonRows(wh, file_date)).get()
         return wh.upsert_rows(spec, standings(rows, keys))
 
     return Write(spec.name, spec, build)
@@ -124,12 +162,12 @@ def season_refresh_write(wh: Warehouse, spec: TableSpec, keys: list[str], file_d
     return Write(spec.name, spec, build)
 
 
-def driver_standings_write(wh: Warehouse, file_date: str) -> Write:
-    return _standings_write(wh, T.DRIVER_STANDINGS, DRIVER_KEYS, file_date)
+def driver_standings_write(wh: Warehouse, file_date: str, shared: SeasonRows | None = None) -> Write:
+    return _standings_write(wh, T.DRIVER_STANDINGS, DRIVER_KEYS, file_date, shared)
 
 
-def constructor_standings_write(wh: Warehouse, file_date: str) -> Write:
-    return _standings_write(wh, T.CONSTRUCTOR_STANDINGS, ["race_year", "team"], file_date)
+def constructor_standings_write(wh: Warehouse, file_date: str, shared: SeasonRows | None = None) -> Write:
+    return _standings_write(wh, T.CONSTRUCTOR_STANDINGS, ["race_year", "team"], file_date, shared)
 
 
 # The scored top-ten of one drop. Points are truncated toward zero as they enter an INT
@@ -151,21 +189,33 @@ WHERE results.position <= 10 AND results.file_date = :file_date
 """
 
 
-def scored_finishes(spark: SparkSession, wh: Warehouse, file_date: str) -> DataFrame:
-    """Top-ten finishes of one drop with ``calculated_points``; the date is a bound value."""
-    sql = SCORED_FINISHES_SQL.format(
-        results=wh.table_name(T.RESULTS), drivers=wh.table_name(T.DRIVERS),
-        constructors=wh.table_name(T.CONSTRUCTORS), races=wh.table_name(T.RACES),
-    )
-    return spark.sql(sql, args={"file_date": file_date})
+def scored_finishes(
+    spark: SparkSession, wh: Warehouse, file_date: str, races: list | None = None
+) -> DataFrame:
+    """Top-ten finishes of one drop with ``calculated_points``; the date is a bound value.
+
+    The drop's result rows are named as a temporary view, pruned to the drop's races when
+    known; the view is resolved when the query is analyzed and dropped right after.
+    """
+    view = f"{wh.name}_drop_results_{uuid.uuid4().hex[:8]}"
+    drop_rows(wh.read(T.RESULTS), file_date, races).createOrReplaceTempView(view)
+    try:
+        sql = SCORED_FINISHES_SQL.format(
+            results=view, drivers=wh.table_name(T.DRIVERS),
+            constructors=wh.table_name(T.CONSTRUCTORS), races=wh.table_name(T.RACES),
+        )
+        return spark.sql(sql, args={"file_date": file_date})
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def calculated_race_results_write(
-    spark: SparkSession, wh: Warehouse, file_date: str, now: datetime | None = None
+    spark: SparkSession, wh: Warehouse, file_date: str, now: datetime | None = None,
+    races: list | None = None,
 ) -> Write:
     def build():
         return wh.merge_columns_rows(
-            T.CALCULATED_RACE_RESULTS, scored_finishes(spark, wh, file_date),
+            T.CALCULATED_RACE_RESULTS, scored_finishes(spark, wh, file_date, races),
             ["position", "points", "calculated_points"], now,
         )
 

@@ -111,6 +111,7 @@ def points_by_nationality(race_results: DataFrame) -> DataFrame:
 
 
 DRIVER_KEYS = ["race_year", "driver_name", "driver_nationality"]
+TEAM_KEYS = ["race_year", "team"]
 
 
 def full_driver_standings(race_results: DataFrame) -> DataFrame:
@@ -118,6 +119,11 @@ def full_driver_standings(race_results: DataFrame) -> DataFrame:
     return standings(race_results, DRIVER_KEYS).select(*T.DRIVER_STANDINGS.names)
 
 
+def full_constructor_standings(race_results: DataFrame) -> DataFrame:
+    """Team standings of every season from all race_results rows."""
+    return standings(race_results, TEAM_KEYS).select(*T.CONSTRUCTOR_STANDINGS.names)
+
+
 def rebuild_driver_standings(spark: SparkSession, wh: Warehouse, run_id: str | None = None) -> str:
     """Replaces every season partition of driver_standings with a full recompute.
 
@@ -129,13 +135,22 @@ def rebuild_driver_standings(spark: SparkSession, wh: Warehouse, run_id: str | N
     return wh.commit(write, run_id)
 
 
-def standings_drift(incremental: DataFrame, recomputed: DataFrame) -> DataFrame:
+def rebuild_constructor_standings(spark: SparkSession, wh: Warehouse, run_id: str | None = None) -> str:
+    """Replaces every season of constructor_standings; rows of renamed teams' old names go."""
+    rows = full_constructor_standings(wh.read(T.RACE_RESULTS))
+    write = Write("constructor_standings_rebuild", T.CONSTRUCTOR_STANDINGS, lambda: ("full", rows))
+    return wh.commit(write, run_id)
+
+
+def standings_drift(
+    incremental: DataFrame, recomputed: DataFrame, keys: list[str] = DRIVER_KEYS
+) -> DataFrame:
     """Rows only in the incremental table (stale), only in the recompute (missing), or unequal."""
     inc = incremental.select(*[F.col(c).alias(f"i_{c}") for c in incremental.columns],
                              F.lit(True).alias("in_inc"))
     rec = recomputed.select(*[F.col(c).alias(f"r_{c}") for c in recomputed.columns],
                             F.lit(True).alias("in_rec"))
-    cond = reduce(lambda a, b: a & b, [inc[f"i_{k}"].eqNullSafe(rec[f"r_{k}"]) for k in DRIVER_KEYS])
+    cond = reduce(lambda a, b: a & b, [inc[f"i_{k}"].eqNullSafe(rec[f"r_{k}"]) for k in keys])
     joined = inc.join(rec, cond, "full_outer")
     in_inc = F.col("in_inc").isNotNull()
     in_rec = F.col("in_rec").isNotNull()
@@ -151,7 +166,7 @@ def standings_drift(incremental: DataFrame, recomputed: DataFrame) -> DataFrame:
     )
     return (
         joined.select(
-            *[F.coalesce(F.col(f"i_{k}"), F.col(f"r_{k}")).alias(k) for k in DRIVER_KEYS],
+            *[F.when(in_inc, F.col(f"i_{k}")).otherwise(F.col(f"r_{k}")).alias(k) for k in keys],
             side.alias("side"),
             F.col("i_total_points").alias("incremental_points"),
             F.col("r_total_points").alias("recomputed_points"),
