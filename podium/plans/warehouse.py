@@ -240,6 +240,10 @@ class Warehouse:
         """Stores ``rows`` (already complete) into the table according to ``mode``."""
         name = self.table_name(spec)
         ordered = rows.select(*spec.storage_order())
+        if spec.partition:
+            # One task per partition value, so a partition gets a file rather than one file
+            # from every task; adaptive execution still splits a partition that is too large.
+            ordered = ordered.hint("rebalance", spec.partition)
         if mode in ("create", "full") or not self.exists(spec):
             # Replaces the table whole, whatever the partition overwrite setting.
             writer = ordered.write.format("parquet").mode("overwrite")
