@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from podium.racing.archive import LATEST_RACES_SQL, SEASON_RESULTS_SQL, STORED_RESULTS_SQL
 from podium.session import ensure_checkpoint_dir
 
-CHECKPOINT_EVERY = 10
-
 
 def teammate_components(season_results: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Connected components of the teammate graph (same team in the same season).
@@ -37,7 +35,7 @@ def teammate_components(season_results: DataFrame, max_rounds: int = 100) -> Dat
         .checkpoint()
     )
     labels = members.select("driver_id").distinct().withColumn("label", F.col("driver_id")).checkpoint()
-    for round_no in range(max_rounds):
+    for _ in range(max_rounds):
         offered = edges.join(labels.withColumnRenamed("driver_id", "src"), "src").groupBy(
             F.col("dst").alias("driver_id")
         ).agg(F.min("label").alias("offer"))
@@ -93,8 +91,7 @@ def driver_pagerank(
     scores = nodes.select("driver_id", "out", F.lit(1.0 / n).alias("score"))
     # Contribution to a driver in a race: sum of score/out over drivers who finished behind.
     behind = in_race.orderBy(F.col("finish").desc()).rangeBetween(Window.unboundedPreceding, -1)
-    previous = None
-    for round_no in range(max_rounds):
+    for _ in range(max_rounds):
         share = scores.where(F.col("out") > 0).select("driver_id", (F.col("score") / F.col("out")).alias("_c"))
         contrib = (
             rows.join(share, "driver_id", "left")
@@ -111,13 +108,10 @@ def driver_pagerank(
                  + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.col("_dangling") / n)).alias("score"),
             )
         )
-        # Scores are one small row per driver: cache each round (the convergence check fills
-        # the cache) and cut the lineage with a checkpoint every few rounds.
-        updated = updated.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else updated.cache()
+        # Each round refers to the scores twice, so its plan would double every round: cut the
+        # lineage every round (scores are one small row per driver).
+        updated = updated.checkpoint()
         delta = updated.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
         scores = updated.drop("_old")
         if delta < tolerance:
             break
