@@ -27,13 +27,6 @@ class MergeConflict(RuntimeError):
     """Several source rows match the same stored row."""
 
 
-def _key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool) -> Column:
-    parts = [
-        left[k].eqNullSafe(right[k]) if null_safe else left[k] == right[k] for k in keys
-    ]
-    return reduce(lambda a, b: a & b, parts)
-
-
 def _semi(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool, how: str) -> DataFrame:
     """``left`` rows that do (``left_semi``) or do not (``left_anti``) have a key in ``right``."""
     if not null_safe:

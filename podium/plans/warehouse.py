@@ -30,7 +30,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.operators.conform import align
+from podium.operators.conform import align, move_column_last
 from podium.operators.upsert import MergeConflict, check_conflicts, merge_columns, merge_rows
 from podium.session import scoped_conf
 
@@ -64,12 +64,6 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"`{c}` {t}" for c, t in self.columns)
 
-    def storage_order(self) -> list[str]:
-        """Column order of the stored table: Spark keeps the partition column last."""
-        if self.partition is None:
-            return self.names
-        return [c for c in self.names if c != self.partition] + [self.partition]
-
 
 @dataclass(frozen=True)
 class Write:
@@ -239,8 +233,9 @@ class Warehouse:
     def publish(self, spec: TableSpec, mode: str, rows: DataFrame) -> None:
         """Stores ``rows`` (already complete) into the table according to ``mode``."""
         name = self.table_name(spec)
-        ordered = rows.select(*spec.storage_order())
+        ordered = rows.select(*spec.names)
         if spec.partition:
+            ordered = move_column_last(ordered, spec.partition)
             # One task per partition value, so a partition gets a file rather than one file
             # from every task; adaptive execution still splits a partition that is too large.
             ordered = ordered.hint("rebalance", spec.partition)

@@ -68,11 +68,6 @@ def latest_races(raw_races: DataFrame) -> DataFrame:
     )
 
 
-def drop_snapshot(raw: DataFrame, file_date: str) -> DataFrame:
-    """The rows one drop delivered."""
-    return raw.where(F.col("file_date") == file_date)
-
-
 def stored_results(raw_results: DataFrame, through: str | None = None) -> DataFrame:
     """The results table after loading every drop through ``through`` in date order.
 
