@@ -2,7 +2,8 @@
 
 ``folder`` holds the raw tables as Parquet (``raw_results.parquet`` and so on), every drop of
 each dataset tagged with its ``file_date``. Jobs derive their inputs with
-:mod:`podium.racing.archive` and return a DataFrame; nothing is written.
+:mod:`podium.racing.archive` and return a DataFrame; only the driver history keeps a table of
+its own, under the session's shared folder.
 """
 
 from __future__ import annotations
@@ -10,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.plans.warehouse import Warehouse, Write
 from podium.racing import archive as A
+from podium.racing import tables as T
 from podium.racing import graphs as G
 from podium.racing import laps as L
 from podium.racing import models as M
 from podium.racing import quality as Q
 from podium.racing import results as R
+from podium.session import new_work_folder
 
 
 def _laps(spark, folder):
@@ -158,7 +162,20 @@ def result_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def driver_history(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.driver_history(A.read_raw(spark, folder, "raw_drivers"))
+    """The versioned driver history table, merged drop by drop in date order.
+
+    The table lives in a warehouse under the session's shared folder; each drop's merge is a
+    journaled, staged rewrite of the (small) history table.
+    """
+    raw = A.read_raw(spark, folder, "raw_drivers")
+    dates = [r[0] for r in raw.select("file_date").distinct().orderBy("file_date").collect()]
+    wh = Warehouse(spark, new_work_folder(spark, "history"))
+    for file_date in dates:
+        def build(file_date=file_date):
+            history = wh.read(T.DRIVER_HISTORY) if wh.exists(T.DRIVER_HISTORY) else None
+            return "full", Q.merge_driver_history(history, Q.driver_snapshot(raw, file_date), file_date)
+        wh.commit(Write(f"history_{file_date.replace('-', '')}", T.DRIVER_HISTORY, build))
+    return wh.read(T.DRIVER_HISTORY)
 
 
 def dimension_changes(spark: SparkSession, folder: str) -> DataFrame:

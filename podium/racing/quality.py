@@ -149,6 +149,55 @@ SELECT driver_id, CAST(row_number() OVER v AS INT) AS version, file_date AS vali
 FROM s WINDOW v AS (PARTITION BY driver_id ORDER BY file_date)"""
 
 
+def driver_snapshot(raw_drivers: DataFrame, file_date: str) -> DataFrame:
+    """One drop's drivers with the name flattened into the history's attribute columns."""
+    return (
+        raw_drivers.where(F.col("file_date") == file_date)
+        .dropDuplicates(["driverId"])
+        .select(
+            F.col("driverId").alias("driver_id"), F.col("driverRef").alias("driver_ref"), "number",
+            "code", F.col("name.forename").alias("forename"), F.col("name.surname").alias("surname"),
+            "dob", "nationality", "url",
+        )
+    )
+
+
+def merge_driver_history(history: DataFrame | None, snapshot: DataFrame, file_date: str) -> DataFrame:
+    """History after one more drop (type-2 versions).
+
+    A driver new to the history opens version 1; a driver whose attributes differ from its open
+    version (NULL equal to NULL) closes it at this drop and opens the next; unchanged or absent
+    drivers keep their versions.
+    """
+    snap = snapshot.select(*[F.col(c).alias(f"s_{c}") for c in snapshot.columns])
+    if history is None:
+        return snap.select(
+            F.col("s_driver_id").alias("driver_id"), F.lit(1).alias("version"),
+            F.lit(file_date).alias("valid_from"), F.lit(None).cast("string").alias("valid_to"),
+            *[F.col(f"s_{a}").alias(a) for a in DRIVER_ATTRIBUTES],
+        )
+    open_rows = history.where(F.col("valid_to").isNull())
+    joined = open_rows.join(snap, open_rows["driver_id"] == snap["s_driver_id"], "full_outer")
+    differs = reduce(lambda a, b: a | b, [~F.col(a).eqNullSafe(F.col(f"s_{a}")) for a in DRIVER_ATTRIBUTES])
+    changed = joined.where(F.col("driver_id").isNotNull() & F.col("s_driver_id").isNotNull() & differs)
+    added = joined.where(F.col("driver_id").isNull())
+    opened = changed.select(
+        "driver_id", (F.col("version") + 1).alias("version"), F.lit(file_date).alias("valid_from"),
+        F.lit(None).cast("string").alias("valid_to"), *[F.col(f"s_{a}").alias(a) for a in DRIVER_ATTRIBUTES],
+    ).unionByName(added.select(
+        F.col("s_driver_id").alias("driver_id"), F.lit(1).alias("version"),
+        F.lit(file_date).alias("valid_from"), F.lit(None).cast("string").alias("valid_to"),
+        *[F.col(f"s_{a}").alias(a) for a in DRIVER_ATTRIBUTES],
+    ))
+    closing = changed.select("driver_id", F.col("version").alias("_closing"))
+    kept = history.join(closing, "driver_id", "left").select(
+        *[F.when((F.col("version") == F.col("_closing")) & F.col("valid_to").isNull(), F.lit(file_date))
+          .otherwise(F.col("valid_to")).alias("valid_to") if c == "valid_to" else F.col(c)
+          for c in history.columns]
+    )
+    return kept.unionByName(opened)
+
+
 def _flat_attributes(df: DataFrame, id_column: str) -> tuple[DataFrame, list[str]]:
     cols = []
     for field in df.schema.fields:

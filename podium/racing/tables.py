@@ -1,4 +1,4 @@
-"""Declarations of the racing archive: eight raw datasets and twelve stored tables."""
+"""Declarations of the racing archive: eight raw datasets, twelve stored tables and the driver history."""
 
 from __future__ import annotations
 
@@ -139,6 +139,14 @@ CALCULATED_RACE_RESULTS = TableSpec(
     keys=("driver_id", "race_id"),
 )
 
+DRIVER_HISTORY = TableSpec(
+    "presentation", "driver_history",
+    _cols("driver_id BIGINT, version INT, valid_from STRING, valid_to STRING, driver_ref STRING, "
+          "number INT, code STRING, forename STRING, surname STRING, dob STRING, "
+          "nationality STRING, url STRING"),
+    keys=("driver_id", "version"),
+)
+
 PROCESSED_TABLES = (
     CIRCUITS, RACES, CONSTRUCTORS, DRIVERS, RESULTS, PIT_STOPS, LAP_TIMES, QUALIFYING,
 )

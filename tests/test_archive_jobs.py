@@ -137,3 +137,11 @@ def test_dimension_changes_are_consistent(spark, archive):
     changes = jobs.dimension_changes(spark, folder)
     assert changes.select("change").distinct().count() <= 3
     assert changes.groupBy("table_name", "id", "file_date").count().where("count > 1").count() == 0
+
+
+def test_history_merged_per_drop_equals_one_pass(spark, archive):
+    folder, _ = archive
+    from podium.racing.archive import read_raw
+    from podium.racing.quality import driver_history as one_pass
+    merged = jobs.driver_history(spark, folder)
+    assert _sorted(merged.collect()) == _sorted(one_pass(read_raw(spark, folder, "raw_drivers")).collect())
