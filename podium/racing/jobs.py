@@ -98,6 +98,10 @@ def places_gained(spark: SparkSession, folder: str) -> DataFrame:
     return R.places_gained(_results(spark, folder))
 
 
+def grid_position_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return R.grid_position_outcomes(_results(spark, folder))
+
+
 def constructor_points_share(spark: SparkSession, folder: str) -> DataFrame:
     return R.constructor_points_share(_season_results(spark, folder))
 

@@ -296,3 +296,37 @@ SELECT result_id, race_id, 'driver' FROM stored_results r
 UNION ALL
 SELECT result_id, race_id, 'constructor' FROM stored_results r
   WHERE NOT EXISTS (SELECT 1 FROM co WHERE co.constructor_id = r.constructor_id)"""
+
+
+def grid_position_outcomes(results: DataFrame) -> DataFrame:
+    """Per starting slot (grid 0 is the pit lane): entries, wins, podiums, classified finishes,
+    their rates and the mean finishing order, over every stored result."""
+    return (
+        results.groupBy("grid")
+        .agg(
+            F.count(F.lit(1)).alias("entries"),
+            F.count_if(F.col("position") == 1).cast("bigint").alias("wins"),
+            F.count_if(F.col("position").between(1, 3)).cast("bigint").alias("podiums"),
+            F.count_if(F.col("position").isNotNull()).cast("bigint").alias("finishes"),
+            F.avg("position_order").alias("mean_order"),
+        )
+        .select(
+            "grid", "entries", "wins", "podiums", "finishes",
+            (F.col("wins") / F.col("entries")).alias("win_rate"),
+            (F.col("podiums") / F.col("entries")).alias("podium_rate"),
+            (F.col("finishes") / F.col("entries")).alias("finish_rate"),
+            "mean_order",
+        )
+    )
+
+
+GRID_POSITION_OUTCOMES_SQL = f"""WITH {STORED_RESULTS_SQL}
+SELECT grid, count(*) AS entries,
+       count(CASE WHEN position = 1 THEN 1 END) AS wins,
+       count(CASE WHEN position BETWEEN 1 AND 3 THEN 1 END) AS podiums,
+       count(position) AS finishes,
+       count(CASE WHEN position = 1 THEN 1 END) / count(*) AS win_rate,
+       count(CASE WHEN position BETWEEN 1 AND 3 THEN 1 END) / count(*) AS podium_rate,
+       count(position) / count(*) AS finish_rate,
+       avg(position_order) AS mean_order
+FROM stored_results GROUP BY grid"""

@@ -23,6 +23,7 @@ CASES = {
     "pit_duration_mismatch": (jobs.pit_duration_mismatch, laps.PIT_DURATION_MISMATCH_SQL),
     "qualifying_gap_to_pole": (jobs.qualifying_gap_to_pole, laps.QUALIFYING_GAP_TO_POLE_SQL),
     "places_gained": (jobs.places_gained, results.PLACES_GAINED_SQL),
+    "grid_position_outcomes": (jobs.grid_position_outcomes, results.GRID_POSITION_OUTCOMES_SQL),
     "constructor_points_share": (jobs.constructor_points_share, results.CONSTRUCTOR_POINTS_SHARE_SQL),
     "driver_career_summary": (jobs.driver_career_summary, results.DRIVER_CAREER_SUMMARY_SQL),
     "constructor_season_summary": (jobs.constructor_season_summary, results.CONSTRUCTOR_SEASON_SUMMARY_SQL),
