@@ -126,11 +126,11 @@ def replay_drop(
     )
 
 
-def compare_warehouses(spark: SparkSession, wh: Warehouse, reference: Warehouse) -> DataFrame:
-    """Per table: row count of ``wh`` and whether its rows equal ``reference``'s, audit columns aside."""
+def compare_warehouses(spark: SparkSession, wh: Warehouse, other: Warehouse) -> DataFrame:
+    """Per table: row count of ``wh`` and whether its rows equal ``other``'s, audit columns aside."""
     rows = []
     for spec in T.ALL_TABLES:
-        a, b = _content(wh, spec), _content(reference, spec)
+        a, b = _content(wh, spec), _content(other, spec)
         same = a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
         rows.append((spec.name, a.count(), same))
     return spark.createDataFrame(rows, "table_name STRING, stored_rows BIGINT, matches_clean_run BOOLEAN")

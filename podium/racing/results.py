@@ -257,7 +257,7 @@ WHERE r.laps IS NULL OR r.laps <> coalesce(c.lap_rows, 0)"""
 
 def orphan_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
                    drivers: DataFrame, constructors: DataFrame) -> DataFrame:
-    """One row per stored result and missing reference (race, circuit, driver, constructor)."""
+    """One row per stored result and each missing dimension row (race, circuit, driver, constructor)."""
     ra = races.select(F.col("race_id"), F.col("circuit_id").alias("_circuit"), F.lit(True).alias("_race"))
     ci = circuits.select(F.col("circuit_id").alias("_circuit"), F.lit(True).alias("_has_circuit")).distinct()
     dr = drivers.select("driver_id", F.lit(True).alias("_driver")).distinct()

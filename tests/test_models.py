@@ -1,4 +1,4 @@
-"""Learned models judged on the held-out last season against simple baselines."""
+"""Learned models evaluated on the held-out last season against simple baselines."""
 
 import math
 import os
