@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import containment, language, packing, simhash, tokenfiles
+from podium.llm import (
+    containment,
+    grades,
+    language,
+    licences,
+    packing,
+    personal_data,
+    quality_rules,
+    simhash,
+    tokenfiles,
+)
 from podium.session import new_work_folder
 
 
@@ -70,3 +80,40 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.col("hit.shingles").alias("item_shingles"),
         (F.col("hit.shared") / F.col("hit.shingles")).alias("containment"),
     )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judges every document by text measures and its likeness to those labelled good and not toxic."""
+    good = _read(spark, folder, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+    return quality_rules.apply_quality_rules(_read(spark, folder, "documents"), good)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = personal_data.find_personal_data(_read(spark, folder, "documents"))
+    counts = [
+        personal_data.count_of_kind(F.col("spans"), kind).alias(f"n_{kind}")
+        for kind in personal_data.KINDS[:4]
+    ]
+    return found.select(
+        "doc_id", *counts,
+        F.sha2(personal_data.span_list(F.col("spans")), 256).alias("base_sha256"),
+        personal_data.span_list(F.concat("spans", "more")).alias("spans"),
+    )
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that documents name or reproduce."""
+    return licences.find_licences(_read(spark, folder, "documents"))
+
+
+def document_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's expected grade: 0 toxic, 1 of poor quality, 2 good; likely good ones are kept."""
+    docs = _read(spark, folder, "documents")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    model = grades.learn_grades(docs, _read(spark, folder, "labels").select("doc_id", grade.alias("grade")))
+    found = docs.select("doc_id", grades.predicted_grade(model, F.col("text"), least=2).alias("found"))
+    return found.select(
+        "doc_id", "found.expected_grade", F.col("found.tail").alias("good_probability"),
+        F.coalesce(F.col("found.tail") >= 0.5, F.lit(True)).alias("kept"),
+    )
