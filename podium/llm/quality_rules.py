@@ -109,8 +109,9 @@ def apply_quality_rules(
     words or with over half of them in repeated runs; those are never kept. NULL texts count as
     empty, rows with a NULL key are judged by their text alone, and repeated rows stay.
     """
+    # The list of trusted documents grows with the corpus, so it is never sent whole to every task.
     marks = trusted.select(F.col(key)).where(F.col(key).isNotNull()).distinct().withColumn("is_trusted", F.lit(True))
-    marked = docs.select(key, text).join(marks, key, "left")
+    marked = docs.select(key, text).join(marks.hint("merge"), key, "left")
     ratios = log_ratios(marked, F.coalesce("is_trusted", F.lit(False)), text)
     table = F.split(F.lit(",".join(f"{ratio:.5f}" for ratio in ratios)), ",").cast("array<double>")
     measured = with_text_measures(docs.select(key, text), text)
