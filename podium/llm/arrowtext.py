@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 
 def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +45,7 @@ _BYTE_CODE = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 _FACTOR = 0x9E3779B97F4A7C15
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     def powers(factor: int) -> np.ndarray:
         steps = np.full(count, factor, np.uint64)
@@ -60,7 +60,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
     It is a polynomial in the bytes' codes, so overlapping spans all come from one running sum.
     """
-    up, down = _powers(1 << int(len(data)).bit_length())
+    up, down = _powers(1 << max(int(len(data)).bit_length(), 21))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_CODE[data] * up[:len(data)])])
     keys = (sums[ends] - sums[starts]) * down[starts]
     keys ^= keys >> np.uint64(29)
