@@ -37,12 +37,12 @@ def clock_to_ms(text: Column | str, minutes_required: bool = False) -> Column:
     c = F.col(text) if isinstance(text, str) else text
     minutes = r"(\d+):" if minutes_required else r"(?:(\d+):)?"
     seconds = r"(\d{2})" if minutes_required else r"(\d+)"
-    pattern = rf"^{minutes}{seconds}\.(\d{{3}})$"
+    pattern = rf"^{minutes}{seconds}\.(\d{{3}})\z"
     m = F.regexp_extract(c, pattern, 1)
     total = (
-        F.when(m == "", F.lit(0)).otherwise(m.cast("bigint")) * 60_000
-        + F.regexp_extract(c, pattern, 2).cast("bigint") * 1000
-        + F.regexp_extract(c, pattern, 3).cast("bigint")
+        F.when(m == "", F.lit(0)).otherwise(m.try_cast("bigint")) * 60_000
+        + F.regexp_extract(c, pattern, 2).try_cast("bigint") * 1000
+        + F.regexp_extract(c, pattern, 3).try_cast("bigint")
     )
     # A seconds-only form may not carry minutes' two-digit rule; with minutes it must.
     shape = c.rlike(pattern) & (

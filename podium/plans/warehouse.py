@@ -75,12 +75,15 @@ class Write:
     as it was and the step is recorded as failed. A write whose rows do not depend on its own
     table (``reads_target=False``, a snapshot from raw files) replaces the table directly:
     repeating it after a stop gives the same table, so it needs no staged copy.
+    ``before_publish`` gets the staged rows just before they are stored, and again if a stopped
+    publish is repeated.
     """
 
     step: str
     spec: TableSpec
     build: Callable[[], tuple[str, DataFrame]]
     reads_target: bool = True
+    before_publish: Callable[[DataFrame], None] | None = None
 
 
 StepHook = Callable[[str, str], None]
@@ -185,21 +188,12 @@ class Warehouse:
         source = self._pin(source)
         p = spec.partition
         partitioned = p is not None and p in keys
-        # One pass over the source: its partitions, and whether any key repeats.
-        per_key = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
-        group = [p] if partitioned else []
-        stats = (
-            per_key.groupBy(*group).agg(F.max("_copies").alias("_copies"))
-            .limit(MAX_LISTED_PARTITIONS + 1).collect()
-        )
         if partitioned:
-            values = [r[0] for r in stats] if len(stats) <= MAX_LISTED_PARTITIONS else None
-            target, mode = (self.touched(spec, source, values) if values is not None
-                            else self.touched(spec, source)), "partitions"
+            target, mode = self.touched(spec, source), "partitions"
         else:
             target, mode = self.read(spec), "full"
-        if any((r["_copies"] or 0) > 1 for r in stats):
-            check_conflicts(target, source, keys, null_safe)
+        # Every key of the source is looked at, in whatever partition it lies.
+        check_conflicts(target, source, keys, null_safe)
         return mode, merge_rows(target, source, keys, null_safe)
 
     def merge_columns_rows(
@@ -301,6 +295,8 @@ class Warehouse:
                 rows = self.spark.table(staging)
         if on_step:
             on_step(write.step, "staged")
+        if write.before_publish is not None:
+            write.before_publish(rows)
         self.publish(write.spec, mode, rows)
         if on_step:
             on_step(write.step, "published")

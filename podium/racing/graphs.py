@@ -12,46 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from podium.operators.components import connected_components
 from podium.racing.archive import LATEST_RACES_SQL, SEASON_RESULTS_SQL, STORED_RESULTS_SQL
-from podium.session import ensure_checkpoint_dir
+from podium.session import ensure_checkpoint_dir, materialize
 
 
-def teammate_components(season_results: DataFrame, max_rounds: int = 100) -> DataFrame:
+def teammate_components(season_results: DataFrame) -> DataFrame:
     """Connected components of the teammate graph (same team in the same season).
 
-    Labels start at each driver's own id and take the least label among neighbours until no
-    label changes; every driver ends labelled with the least id of its component.
+    Every driver gets the least driver id of its component and the component's size.
     """
-    spark = season_results.sparkSession
-    ensure_checkpoint_dir(spark)
     members = season_results.select("race_year", "constructor_id", "driver_id").distinct()
     hub = members.groupBy("race_year", "constructor_id").agg(F.min("driver_id").alias("hub"))
     star = members.join(hub, ["race_year", "constructor_id"]).select("driver_id", "hub")
-    edges = (
-        star.select(F.col("driver_id").alias("src"), F.col("hub").alias("dst"))
-        .unionByName(star.select(F.col("hub").alias("src"), F.col("driver_id").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-        .checkpoint()
-    )
-    labels = members.select("driver_id").distinct().withColumn("label", F.col("driver_id")).checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("driver_id", "src"), "src").groupBy(
-            F.col("dst").alias("driver_id")
-        ).agg(F.min("label").alias("offer"))
-        updated = labels.join(offered, "driver_id", "left").select(
-            "driver_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce("offer", "label") < F.col("label")).alias("_moved"),
-        )
-        updated = updated.checkpoint()
-        moved = updated.where("_moved").limit(1).count()
-        labels = updated.drop("_moved")
-        if not moved:
-            break
-    size = F.count(F.lit(1)).over(Window.partitionBy("label"))
-    return labels.select(
-        "driver_id", F.col("label").alias("component_id"), size.alias("component_size")
+    linked = connected_components(star, "driver_id", "hub").withColumnRenamed("node", "driver_id")
+    labels = materialize(
+        members.select("driver_id").distinct().join(linked, "driver_id", "left").select(
+            "driver_id", F.coalesce("component", "driver_id").alias("component_id")),
+        "teammates",
     )
+    return labels.join(labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size")), "component_id").select(
+        "driver_id", "component_id", "component_size")
 
 
 TEAMMATE_COMPONENTS_SQL = f"""WITH RECURSIVE {STORED_RESULTS_SQL}, {LATEST_RACES_SQL}, {SEASON_RESULTS_SQL},
@@ -74,9 +55,13 @@ def race_finishes(season_results: DataFrame) -> DataFrame:
 
 
 def driver_pagerank(
-    season_results: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_rounds: int = 200,
+    season_results: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
 ) -> DataFrame:
-    """PageRank on the graph where each race adds weight 1 from every driver to each who beat them."""
+    """PageRank on the graph where each race adds weight 1 from every driver to each who beat them.
+
+    Rounds go on until the scores move by less than ``tolerance`` in all; damping shrinks the
+    movement every round.
+    """
     spark = season_results.sparkSession
     ensure_checkpoint_dir(spark)
     finishes = race_finishes(season_results)
@@ -91,21 +76,20 @@ def driver_pagerank(
     scores = nodes.select("driver_id", "out", F.lit(1.0 / n).alias("score"))
     # Contribution to a driver in a race: sum of score/out over drivers who finished behind.
     behind = in_race.orderBy(F.col("finish").desc()).rangeBetween(Window.unboundedPreceding, -1)
-    for _ in range(max_rounds):
+    while True:
         share = scores.where(F.col("out") > 0).select("driver_id", (F.col("score") / F.col("out")).alias("_c"))
         contrib = (
             rows.join(share, "driver_id", "left")
             .withColumn("_in", F.sum("_c").over(behind))
             .groupBy("driver_id").agg(F.sum("_in").alias("_in"))
         )
-        dangling = F.sum(F.when(F.col("out") == 0, F.col("score")).otherwise(0.0)).over(Window.partitionBy())
+        dangling = scores.where(F.col("out") == 0).agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
         updated = (
-            scores.withColumn("_dangling", dangling)
-            .join(contrib, "driver_id", "left")
+            scores.join(contrib, "driver_id", "left")
             .select(
                 "driver_id", "out", F.col("score").alias("_old"),
                 (F.lit((1 - damping) / n)
-                 + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.col("_dangling") / n)).alias("score"),
+                 + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / n)).alias("score"),
             )
         )
         # Each round refers to the scores twice, so its plan would double every round: cut the

@@ -165,12 +165,13 @@ def drop_and_append_results(
     now: datetime | None = None, run_id: str | None = None,
 ) -> str:
     """Repeatable reload: drops the stored partitions of the drop's races, then appends its rows."""
-    rows = conform_results(zone.read(spark, T.RESULTS_RAW, file_date), data_source, file_date, now)
-    races = [r[0] for r in rows.select("race_id").distinct().collect()]
-    wh.drop_partitions(T.RESULTS, races)
-
     def build():
+        rows = conform_results(zone.read(spark, T.RESULTS_RAW, file_date), data_source, file_date, now)
         return ("append" if wh.exists(T.RESULTS) else "create"), rows
 
+    def drop_races(rows: DataFrame) -> None:
+        wh.drop_partitions(T.RESULTS, [r[0] for r in rows.select("race_id").distinct().collect()])
+
+    # The partitions go only when the new rows are staged, and again if a stopped append is repeated.
     with scoped_conf(spark, UTC):
-        return wh.commit(Write("results_append", T.RESULTS, build), run_id)
+        return wh.commit(Write("results_append", T.RESULTS, build, before_publish=drop_races), run_id)

@@ -8,13 +8,13 @@ every rank of its season, and no other season.
 from __future__ import annotations
 
 import threading
-import uuid
 from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from podium.functions.scalars import position_score, truncate_to_int
 from podium.operators.conform import load_time
 from podium.plans.warehouse import TableSpec, Warehouse, Write
 from podium.racing import tables as T
@@ -170,43 +170,25 @@ def constructor_standings_write(wh: Warehouse, file_date: str, shared: SeasonRow
     return _standings_write(wh, T.CONSTRUCTOR_STANDINGS, ["race_year", "team"], file_date, shared)
 
 
-# The scored top-ten of one drop. Points are truncated toward zero as they enter an INT
-# column; calculated_points puts every season on one scale, 11 minus position.
-SCORED_FINISHES_SQL = """
-SELECT races.race_year,
-       constructors.name AS team_name,
-       drivers.driver_id,
-       drivers.name AS driver_name,
-       races.race_id,
-       results.position,
-       CAST(results.points AS INT) AS points,
-       11 - results.position AS calculated_points
-FROM {results} AS results
-JOIN {drivers} AS drivers ON results.driver_id = drivers.driver_id
-JOIN {constructors} AS constructors ON results.constructor_id = constructors.constructor_id
-JOIN {races} AS races ON results.race_id = races.race_id
-WHERE results.position <= 10 AND results.file_date = :file_date
-"""
-
-
 def scored_finishes(
     spark: SparkSession, wh: Warehouse, file_date: str, races: list | None = None
 ) -> DataFrame:
-    """Top-ten finishes of one drop with ``calculated_points``; the date is a bound value.
+    """Top-ten finishes of one drop, scored on one scale for all seasons, 10 for a win down to 1.
 
-    The drop's result rows are named as a temporary view, pruned to the drop's races when
-    known; the view is resolved when the query is analyzed and dropped right after.
+    Finishes without a stored race, driver or team are left out. Stored points lose their halves,
+    since the scored table keeps whole points.
     """
-    view = f"{wh.name}_drop_results_{uuid.uuid4().hex[:8]}"
-    drop_rows(wh.read(T.RESULTS), file_date, races).createOrReplaceTempView(view)
-    try:
-        sql = SCORED_FINISHES_SQL.format(
-            results=view, drivers=wh.table_name(T.DRIVERS),
-            constructors=wh.table_name(T.CONSTRUCTORS), races=wh.table_name(T.RACES),
-        )
-        return spark.sql(sql, args={"file_date": file_date})
-    finally:
-        spark.catalog.dropTempView(view)
+    finishes = drop_rows(wh.read(T.RESULTS), file_date, races).where(F.col("position").between(1, 10)).select(
+        "race_id", "driver_id", "constructor_id", "position",
+        truncate_to_int("points").alias("points"), position_score("position").alias("calculated_points"),
+    )
+    seasons = wh.read(T.RACES).select("race_id", "race_year")
+    names = wh.read(T.DRIVERS).select("driver_id", F.col("name").alias("driver_name"))
+    teams = wh.read(T.CONSTRUCTORS).select("constructor_id", F.col("name").alias("team_name"))
+    for lookup, key in ((seasons, "race_id"), (names, "driver_id"), (teams, "constructor_id")):
+        finishes = finishes.join(lookup, key)
+    return finishes.select(
+        "race_year", "team_name", "driver_id", "driver_name", "race_id", "position", "points", "calculated_points")
 
 
 def calculated_race_results_write(
