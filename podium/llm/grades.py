@@ -59,10 +59,14 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - scores[:, None], -40, 40)))
 
     def fit(
-        self, texts: list[np.ndarray], grades: np.ndarray, rounds: int = 12, batch: int = 128,
+        self, texts: list[np.ndarray], grades: np.ndarray, least_rounds: int = 12, batch: int = 128,
         rate: float = 0.1, decay: float = 1e-4,
     ) -> None:
-        """Adaptive gradient steps on the log likelihood, in a fixed random order."""
+        """Adaptive gradient steps on the log likelihood, in a fixed random order.
+
+        Small samples are gone through more often, so that each gets some 500 steps at least.
+        """
+        rounds = max(least_rounds, 500 * batch // len(texts))
         rng = np.random.default_rng(3)
         seen, seen_first, seen_gaps = np.full(BUCKETS, 1e-6), 1e-6, np.full(len(self.gaps), 1e-6)
         for _ in range(rounds):

@@ -19,6 +19,8 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from podium.llm.pieces import column_encoder
 
@@ -111,6 +113,7 @@ def read_token_files(
     parts = spark.read.parquet(f"{folder}/parts")
     parts = parts.repartition(max(parts.count(), 1), "part")
     name, kind = column.split(" ", 1)
+    arrow_kind = to_arrow_type(DataType.fromDDL(kind))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,7 +124,7 @@ def read_token_files(
                     values = [value(ids[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
                     yield pa.record_batch(
                         [pa.array(own, mask=own == NULL_KEY), pa.array(part["first_id"] + ends[:-1]),
-                         pa.array(np.diff(ends)), pa.array(values)],
+                         pa.array(np.diff(ends)), pa.array(values, arrow_kind)],
                         names=["key", "start", "n_tokens", name],
                     )
 
