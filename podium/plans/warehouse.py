@@ -154,6 +154,10 @@ class Warehouse:
         """The stored table in declared column order (partition column back in place)."""
         return self.spark.table(self.table_name(spec)).select(*spec.names)
 
+    def name_view(self, spec: TableSpec, view: str) -> None:
+        """Names a stored table as a temporary view, for SQL queries of this session."""
+        self.read(spec).createOrReplaceTempView(view)
+
     # -- content builders -----------------------------------------------------------------
     def touched(self, spec: TableSpec, rows: DataFrame, values: list | None = None) -> DataFrame:
         """Stored rows of the partitions that ``rows`` holds, NULL partition included.
