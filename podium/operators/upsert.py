@@ -63,20 +63,15 @@ def merge_rows(
     by a key column, the partitions present in ``source``). Columns follow ``target``.
     """
     columns = target.columns
-    source = source.select(*columns)
-    kept = _semi(target, source, keys, null_safe, "left_anti")
-    inserted = _semi(source, target, keys, null_safe, "left_anti")
-    # A stored key held by k rows is replaced k times, one copy per stored row.
-    t = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
-    cond = reduce(
-        lambda a, b: a & b,
-        [
-            (source[k].eqNullSafe(t[f"_t_{k}"]) if null_safe else source[k] == t[f"_t_{k}"])
-            for k in keys
-        ],
-    )
-    replaced = source.join(t, cond, "inner").select(*columns)
-    return kept.unionByName(replaced).unionByName(inserted)
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(F.struct(*columns).alias(name), *[F.col(k).alias(f"{name}_{k}") for k in keys])
+
+    stored, new = side(target, "_stored"), side(source, "_new")
+    pairs = [(stored[f"_stored_{k}"], new[f"_new_{k}"]) for k in keys]
+    cond = reduce(lambda a, b: a & b, [a.eqNullSafe(b) if null_safe else a == b for a, b in pairs])
+    # A stored key held by k rows meets its new row k times, so it is replaced k times.
+    return stored.join(new, cond, "full_outer").select(F.coalesce("_new", "_stored").alias("_row")).select("_row.*")
 
 
 def merge_columns(

@@ -4,16 +4,20 @@ A :class:`Warehouse` keeps managed Parquet tables in catalog databases located u
 one database per zone. Every write goes the same way:
 
 1. compute the new content (the whole table, or only the partitions it touches);
-2. save it to a staging table;
+2. save it to a staging table with a fresh name, and note that name in a journal;
 3. publish it: overwrite the whole table, or only the partitions present in the staged rows
    (dynamic partition overwrite, switched on for that statement only);
-4. record the step as done in a journal, then drop the staging table.
+4. record the step as done in the journal, then drop the staging table.
 
 Publishing from a staged copy never reads the table it overwrites, and repeating it gives the
 same table. So a run stopped at any point can be started again with the same ``run_id``: done
 steps are skipped, a staged step is published again, and any other step is recomputed from a
-table that is still as it was. This is weaker than a transactional table format: one writer at
-a time, and no atomic commit across the partitions of one publish.
+table that is still as it was. The first load of a table has nothing to protect: it is written
+once, and a restart clears what a stopped one left. This is weaker than a transactional table
+format: one writer at a time, and no atomic commit across the partitions of one publish.
+
+Tables lie in fixed folders under the root, so a session with an empty catalog finds those that
+an earlier session stored.
 """
 
 from __future__ import annotations
@@ -27,16 +31,13 @@ from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.operators.conform import align, move_column_last
 from podium.operators.upsert import MergeConflict, check_conflicts, merge_columns, merge_rows
 from podium.session import scoped_conf
 
-# Above this many distinct partition values a write filters the table with a semi-join
-# instead of a literal IN list.
-MAX_LISTED_PARTITIONS = 20_000
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 # Settings a run of several concurrent writes applies once, around all of them.
 RUN_SETTINGS = {OVERWRITE_MODE: "dynamic", "spark.sql.session.timeZone": "UTC"}
@@ -89,38 +90,48 @@ class Write:
 StepHook = Callable[[str, str], None]
 
 
+@dataclass(frozen=True)
+class StepState:
+    """How far a step got: ``creating``, ``staged``, ``published`` or ``failed``."""
+
+    state: str
+    mode: str | None = None
+    staging: str | None = None
+
+
 class Journal:
     """Steps done per run, kept as small Parquet files in the warehouse folder.
 
-    Each step of a run records into its own folder (``run_id=<run>/step=<step>``), so steps
-    that run concurrently never write to the same place.
+    Each state of a step has its own folder (``run_id=<run>/step=<step>/state=<state>``), so steps
+    that run concurrently never write to the same place and no state is lost while the next is
+    written.
     """
 
-    SCHEMA = "state STRING, at TIMESTAMP"
+    SCHEMA = "mode STRING, staging STRING, at TIMESTAMP, step STRING, state STRING"
+    ORDER = ("creating", "staged", "published", "failed")
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def states(self, run_id: str) -> dict[str, str]:
+    def states(self, run_id: str) -> dict[str, StepState]:
+        """The furthest state of each step of a run."""
         try:
-            rows = (
-                self.spark.read.schema(self.SCHEMA + ", step STRING")
-                .parquet(f"{self.path}/run_id={run_id}")
-                .select("step", "state")
-                .collect()
-            )
+            rows = self.spark.read.schema(self.SCHEMA).parquet(f"{self.path}/run_id={run_id}").collect()
         except AnalysisException:
             return {}
-        return {r["step"]: r["state"] for r in rows}
+        rows.sort(key=lambda r: self.ORDER.index(r["state"]))
+        return {r["step"]: StepState(r["state"], r["mode"], r["staging"]) for r in rows}
 
-    def record(self, run_id: str, step: str, state: str) -> None:
+    def record(
+        self, run_id: str, step: str, state: str, mode: str | None = None, staging: str | None = None
+    ) -> None:
         at = datetime.now(timezone.utc).replace(tzinfo=None)
-        (
-            self.spark.sql("SELECT :state AS state, :at AS at", args={"state": state, "at": at})
-            .write.mode("overwrite")
-            .parquet(f"{self.path}/run_id={run_id}/step={step}")
+        row = self.spark.sql(
+            "SELECT CAST(:mode AS STRING) AS mode, CAST(:staging AS STRING) AS staging, :at AS at",
+            args={"mode": mode, "staging": staging, "at": at},
         )
+        row.write.mode("overwrite").parquet(f"{self.path}/run_id={run_id}/step={step}/state={state}")
 
 
 class Warehouse:
@@ -132,13 +143,15 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name or f"wh_{uuid.uuid4().hex[:10]}"
+        # A table's folder is named when it is registered; databases only need one of their own.
         for zone in self.ZONES:
             spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {self.database(zone)} "
-                f"LOCATION '{self.root}/{zone}'"
+                f"LOCATION '{self.root}/_catalog/{self.name}/{zone}'"
             )
         self.journal = Journal(spark, f"{self.root}/_journal")
         self._local = threading.local()
+        self._adopting = threading.Lock()
 
     # -- naming and reading -------------------------------------------------------------
     def database(self, zone: str) -> str:
@@ -148,10 +161,29 @@ class Warehouse:
         return f"{self.database(spec.zone)}.{spec.name}"
 
     def exists(self, spec: TableSpec) -> bool:
-        return self.spark.catalog.tableExists(self.table_name(spec))
+        """Whether the table is stored, by this session or an earlier one."""
+        with self._adopting:
+            if self.spark.catalog.tableExists(self.table_name(spec)):
+                return True
+            try:
+                self.spark.read.parquet(self.table_location(spec))
+            except AnalysisException:
+                return False
+            self._register(spec)
+            if spec.partition:
+                self.spark.sql(f"ALTER TABLE {self.table_name(spec)} RECOVER PARTITIONS")
+            return True
+
+    def _register(self, spec: TableSpec) -> None:
+        """Enters the table into the catalog, with its own folder."""
+        partitioned = f" PARTITIONED BY ({spec.partition})" if spec.partition else ""
+        name = self.table_name(spec)
+        self.spark.sql(f"CREATE TABLE {name} ({spec.ddl}) USING parquet{partitioned}")
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{self.table_location(spec)}'")
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The stored table in declared column order (partition column back in place)."""
+        self.exists(spec)
         return self.spark.table(self.table_name(spec)).select(*spec.names)
 
     def name_view(self, spec: TableSpec, view: str) -> None:
@@ -159,24 +191,16 @@ class Warehouse:
         self.read(spec).createOrReplaceTempView(view)
 
     # -- content builders -----------------------------------------------------------------
-    def touched(self, spec: TableSpec, rows: DataFrame, values: list | None = None) -> DataFrame:
+    def touched(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Stored rows of the partitions that ``rows`` holds, NULL partition included.
 
-        ``values``, if known, lists those partitions; more than ``MAX_LISTED_PARTITIONS``
-        switches to a semi-join.
+        The partitions are listed by value, so that no other is read. There are never more of
+        them than the table has folders, which Spark lists anyway to plan a read.
         """
-        p = spec.partition
-        target = self.read(spec)
-        if values is None:
-            values = [r[0] for r in rows.select(p).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()]
-        if len(values) <= MAX_LISTED_PARTITIONS:
-            present = [v for v in values if v is not None]
-            cond: Column = F.col(p).isin(present) if present else F.lit(False)
-            if len(present) < len(values):
-                cond = cond | F.col(p).isNull()
-            return target.where(cond)
-        parts = rows.select(F.col(p).alias("_part")).distinct()
-        return target.join(parts, target[p].eqNullSafe(parts["_part"]), "left_semi")
+        p = F.col(spec.partition)
+        values = [r[0] for r in rows.select(spec.partition).distinct().collect()]
+        wanted = p.isin([v for v in values if v is not None])
+        return self.read(spec).where(wanted | p.isNull() if None in values else wanted)
 
     def upsert_rows(
         self, spec: TableSpec, source: DataFrame, keys: Sequence[str] | None = None,
@@ -225,9 +249,6 @@ class Warehouse:
         self._local.pinned = []
 
     # -- publishing -------------------------------------------------------------------------
-    def _staging_name(self, run_id: str, step: str, mode: str) -> str:
-        return f"{self.database('staging')}.s_{run_id}_{step}_{mode}"
-
     def publish(self, spec: TableSpec, mode: str, rows: DataFrame) -> None:
         """Stores ``rows`` (already complete) into the table according to ``mode``."""
         name = self.table_name(spec)
@@ -238,11 +259,9 @@ class Warehouse:
             # from every task; adaptive execution still splits a partition that is too large.
             ordered = ordered.hint("rebalance", spec.partition)
         if mode in ("create", "full") or not self.exists(spec):
-            # Replaces the table whole, whatever the partition overwrite setting.
-            writer = ordered.write.format("parquet").mode("overwrite")
-            if spec.partition:
-                writer = writer.partitionBy(spec.partition)
-            writer.saveAsTable(name)
+            self.drop_table(spec)
+            self._register(spec)
+            ordered.write.insertInto(name)
         elif mode == "partitions":
             if self.spark.conf.get(OVERWRITE_MODE, "static").lower() == "dynamic":
                 ordered.write.insertInto(name, overwrite=True)
@@ -260,21 +279,23 @@ class Warehouse:
     ) -> str:
         """Runs one write through staging and the journal; returns ``ok``, ``failed`` or ``skipped``."""
         run_id = run_id or uuid.uuid4().hex[:12]
-        state = (done if done is not None else self.journal.states(run_id)).get(write.step)
-        if state in ("published", "failed"):
+        last = (done if done is not None else self.journal.states(run_id)).get(write.step)
+        if last and last.state in ("published", "failed"):
             return "skipped"
-        # The staging table's name carries the publish mode, so staging is one atomic step.
-        staged = [
-            (m, self._staging_name(run_id, write.step, m))
-            for m in ("create", "full", "partitions", "append")
-        ]
-        found = [(m, n) for m, n in staged if self.spark.catalog.tableExists(n)]
-        if found:
-            mode, staging = found[0]
-            rows = self.spark.table(staging)
+        if last and last.state == "creating":
+            self.drop_table(write.spec)
+        if last and last.state == "staged":
+            mode, staging = last.mode, last.staging
         else:
+            staging = None
             try:
                 mode, rows = write.build()
+                if mode == "create":
+                    self.journal.record(run_id, write.step, "creating")
+                elif write.reads_target or mode != "full":
+                    staging = f"s_{run_id}_{write.step}_{uuid.uuid4().hex[:8]}"
+                    self._stage(write.spec, staging, rows)
+                    self.journal.record(run_id, write.step, "staged", mode, staging)
             except MergeConflict:
                 self._release()
                 self.journal.record(run_id, write.step, "failed")
@@ -284,42 +305,41 @@ class Warehouse:
             except BaseException:
                 self._release()
                 raise
-            staging = None
-            if write.reads_target or mode != "full":
-                staging = self._staging_name(run_id, write.step, mode)
-                try:
-                    (
-                        rows.select(*write.spec.names)
-                        .write.format("parquet")
-                        .mode("overwrite")
-                        .saveAsTable(staging)
-                    )
-                finally:
-                    self._release()
-                rows = self.spark.table(staging)
+        if staging is not None:
+            self._release()
+            rows = self.spark.read.schema(write.spec.ddl).parquet(f"{self.root}/staging/{staging}")
         if on_step:
             on_step(write.step, "staged")
-        if write.before_publish is not None:
+        if write.before_publish is not None and mode != "create":
             write.before_publish(rows)
-        self.publish(write.spec, mode, rows)
+        try:
+            self.publish(write.spec, mode, rows)
+        finally:
+            self._release()
         if on_step:
             on_step(write.step, "published")
         self.journal.record(run_id, write.step, "published")
         if staging is not None:
-            self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.database('staging')}.{staging}")
         return "ok"
 
+    def _stage(self, spec: TableSpec, staging: str, rows: DataFrame) -> None:
+        table = TableSpec("staging", staging, spec.columns)
+        self._register(table)
+        rows.select(*spec.names).write.insertInto(self.table_name(table))
+
     # -- table maintenance ------------------------------------------------------------------
     def create_table(self, spec: TableSpec) -> None:
         """Empty typed table; nothing happens if it exists."""
-        partitioned = f" PARTITIONED BY ({spec.partition})" if spec.partition else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table_name(spec)} ({spec.ddl}) USING parquet{partitioned}"
-        )
+        if not self.exists(spec):
+            self._register(spec)
 
     def drop_table(self, spec: TableSpec) -> None:
         """Removes a managed table and its files, so that the next load rebuilds it."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(spec)}")
+        if not self.spark.catalog.tableExists(self.table_name(spec)):
+            # Takes along what a stopped load left in the table's folder.
+            self._register(spec)
+        self.spark.sql(f"DROP TABLE {self.table_name(spec)}")
 
     def drop_partitions(self, spec: TableSpec, values: Iterable) -> None:
         """Removes the named partitions with their files; missing ones are ignored."""

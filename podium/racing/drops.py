@@ -8,7 +8,9 @@ hits a merge conflict leaves its table unchanged and the run continues with the
 
 from __future__ import annotations
 
+import logging
 import uuid
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 
@@ -22,23 +24,17 @@ from podium.racing.ingest import LOADS, load_write
 from podium.session import ensure_checkpoint_dir
 from podium.sources.drops import DropZone
 
+log = logging.getLogger(__name__)
 
-# Above this many races in one drop, presentation jobs read results without a race list.
-MAX_LISTED_RACES = 20_000
-
-
-def drop_races(spark: SparkSession, zone: DropZone, file_date: str) -> list | None:
-    """Race ids the drop's results deliver, or None when there are too many to list."""
-    races = [
-        r[0] for r in zone.read(spark, T.RESULTS_RAW, file_date).select("raceId").distinct()
-        .where(F.col("raceId").isNotNull()).limit(MAX_LISTED_RACES + 1).collect()
-    ]
-    return races if len(races) <= MAX_LISTED_RACES else None
+def drop_races(spark: SparkSession, zone: DropZone, file_date: str) -> list:
+    """Race ids the drop's results deliver: the partitions that presentation jobs read."""
+    races = zone.read(spark, T.RESULTS_RAW, file_date).select("raceId").distinct()
+    return [r[0] for r in races.where(F.col("raceId").isNotNull()).collect()]
 
 
 def drop_writes(
     spark: SparkSession, wh: Warehouse, zone: DropZone, file_date: str, data_source: str,
-    now: datetime | None, races: list | None, shared: P.SeasonRows,
+    now: datetime | None, races: list, shared: P.SeasonRows,
 ) -> list[list[Write]]:
     """The twelve writes of a drop in dependency levels: loads, then race_results and scored
     finishes, then the two standings (which read race_results)."""
@@ -86,10 +82,20 @@ def drop_dates(raw_tables: list[DataFrame]) -> list[str]:
 def process_drops(
     spark: SparkSession, wh: Warehouse, zone: DropZone, file_dates: list[str],
     data_source: str = "", now: datetime | None = None,
+    on_drop: Callable[[str, dict[str, str]], None] | None = None,
 ) -> DataFrame:
-    """Processes drops in ascending date order; one row per table with its final row count."""
+    """Processes drops in ascending date order; one row per table with its final row count.
+
+    A table whose write failed stays as the drop before left it, and is named in a warning.
+    ``on_drop`` gets each drop's date and the outcome of every table.
+    """
     for file_date in sorted(file_dates):
-        process_drop(spark, wh, zone, file_date, data_source, now)
+        outcomes = process_drop(spark, wh, zone, file_date, data_source, now)
+        failed = sorted(table for table, outcome in outcomes.items() if outcome == "failed")
+        if failed:
+            log.warning("drop %s: several rows for one stored key, left as before: %s", file_date, ", ".join(failed))
+        if on_drop:
+            on_drop(file_date, outcomes)
     return stored_counts(spark, wh).withColumn("drops", F.lit(len(file_dates)).cast("int"))
 
 

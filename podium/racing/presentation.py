@@ -19,9 +19,6 @@ from podium.operators.conform import load_time
 from podium.plans.warehouse import TableSpec, Warehouse, Write
 from podium.racing import tables as T
 
-# Above this many touched seasons the refresh filters with a semi-join instead of a list.
-MAX_LISTED_SEASONS = 10_000
-
 
 def widen_results(
     results: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame,
@@ -96,13 +93,9 @@ def touched_season_rows(race_results: DataFrame, file_date: str, races: list | N
     """
     seasons = [
         r[0] for r in touched_seasons(race_results, file_date, races)
-        .where(F.col("race_year").isNotNull()).limit(MAX_LISTED_SEASONS + 1).collect()
+        .where(F.col("race_year").isNotNull()).collect()
     ]
-    if len(seasons) <= MAX_LISTED_SEASONS:
-        return race_results.where(F.col("race_year").isin(seasons)) if seasons else race_results.limit(0)
-    return race_results.join(touched_seasons(race_results, file_date), "race_year", "left_semi").select(
-        *race_results.columns
-    )
+    return race_results.where(F.col("race_year").isin(seasons))
 
 
 def race_results_write(

@@ -1,5 +1,7 @@
 from pathlib import Path
 
+import pytest
+
 from podium.plans.warehouse import TableSpec, Warehouse, Write, run_levels
 
 SPEC = TableSpec("processed", "laps", (("race_id", "BIGINT"), ("driver_id", "BIGINT"), ("lap", "INT"),
@@ -50,3 +52,49 @@ def test_null_keys_are_inserted_again_unless_null_safe(spark, scratch):
         run_levels(safe, [[Write(step, SPEC, lambda: safe.upsert_rows(
             SPEC, spark.createDataFrame(rows, SCHEMA), null_safe=True))]])
     assert safe.read(SPEC).count() == 1
+
+
+def test_a_new_catalog_finds_stored_tables_and_loads_into_them(spark, scratch):
+    upsert(Warehouse(spark, scratch), [(1, 7, 1, 90000), (2, 7, 1, 95000)], "first")
+    later = Warehouse(spark, scratch)
+    assert later.exists(SPEC)
+    upsert(later, [(2, 7, 1, 94000), (3, 7, 1, 99000)], "second")
+    assert sorted(tuple(r) for r in later.read(SPEC).collect()) == [(1, 7, 1, 90000), (2, 7, 1, 94000), (3, 7, 1, 99000)]
+    later.drop_partitions(SPEC, [1])
+    assert not files_of(later, 1)
+    later.drop_table(SPEC)
+    assert not Warehouse(spark, scratch).exists(SPEC)
+
+
+@pytest.mark.parametrize("stored", [[], [(1, None, 1, 90000), (2, 7, 1, 95000)]])
+@pytest.mark.parametrize("stop", ["staged", "published"])
+def test_a_stopped_load_is_finished_by_a_new_catalog(spark, scratch, stored, stop):
+    wh = Warehouse(spark, scratch)
+    if stored:
+        upsert(wh, stored, "first")
+    rows = [(1, None, 1, 90000), (2, 7, 1, 94000)]
+
+    def write(target):
+        return Write("load", SPEC, lambda: target.upsert_rows(SPEC, spark.createDataFrame(rows, SCHEMA)))
+
+    def halt(step, phase):
+        if phase == stop:
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        wh.commit(write(wh), "run", halt)
+    later = Warehouse(spark, scratch)
+    assert later.commit(write(later), "run") == "ok"
+    assert later.commit(write(later), "run") == "skipped"
+    expected = sorted(stored[:1] + rows, key=str)
+    assert sorted((tuple(r) for r in later.read(SPEC).collect()), key=str) == expected
+
+
+def test_leftovers_of_a_killed_write_are_cleared(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    # Made up for the test: files of a first load that died before it was done.
+    spark.createDataFrame([(9, 9, 9, 9)], SCHEMA).write.partitionBy("race_id").parquet(wh.table_location(SPEC))
+    wh.journal.record("run", "load", "creating")
+    write = Write("load", SPEC, lambda: wh.upsert_rows(SPEC, spark.createDataFrame([(1, 7, 1, 90000)], SCHEMA)))
+    assert wh.commit(write, "run") == "ok"
+    assert [tuple(r) for r in wh.read(SPEC).collect()] == [(1, 7, 1, 90000)]
