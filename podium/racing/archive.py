@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.functions.scalars import full_name
 from podium.operators.conform import keep_first, snake_case_columns
 from podium.operators.upsert import final_state
 
@@ -31,21 +32,21 @@ def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def kept_laps(raw_lap_times: DataFrame) -> DataFrame:
-    """Laps with driver and time; per (race, driver, lap) the latest drop, then the least time."""
+    """Laps with driver and time; per (race, driver, lap) the latest drop, then the least time and position."""
     laps = raw_lap_times.where(F.col("driverId").isNotNull() & F.col("milliseconds").isNotNull())
     kept = keep_first(
         laps.repartition("raceId"), ["raceId", "driverId", "lap"],
-        [F.col("file_date").desc(), F.col("milliseconds").asc()],
+        [F.col("file_date").desc(), F.col("milliseconds").asc(), F.col("position").asc_nulls_last()],
     )
     return snake_case_columns(kept)
 
 
 def kept_stops(raw_pit_stops: DataFrame) -> DataFrame:
-    """Stops with driver and time; per (race, driver, stop) the latest drop, then the least time."""
+    """Stops with driver and time; per (race, driver, stop) the latest drop, then the least time and lap."""
     stops = raw_pit_stops.where(F.col("driverId").isNotNull() & F.col("milliseconds").isNotNull())
     kept = keep_first(
         stops.repartition("raceId"), ["raceId", "driverId", "stop"],
-        [F.col("file_date").desc(), F.col("milliseconds").asc()],
+        [F.col("file_date").desc(), F.col("milliseconds").asc(), F.col("lap").asc_nulls_last()],
     )
     return snake_case_columns(kept)
 
@@ -68,6 +69,14 @@ def latest_races(raw_races: DataFrame) -> DataFrame:
     )
 
 
+def latest_driver_names(raw_drivers: DataFrame) -> DataFrame:
+    """Each driver's full name in the latest drop that lists them: driver_id, driver_name."""
+    latest = keep_first(raw_drivers, ["driverId"], [F.col("file_date").desc()], tiebreak=False)
+    return latest.select(
+        F.col("driverId").alias("driver_id"), full_name("name.forename", "name.surname").alias("driver_name")
+    )
+
+
 def stored_results(raw_results: DataFrame, through: str | None = None) -> DataFrame:
     """The results table after loading every drop through ``through`` in date order.
 
@@ -97,7 +106,7 @@ kept_laps AS (
   FROM (
     SELECT *, row_number() OVER (
       PARTITION BY raceId, driverId, lap
-      ORDER BY file_date DESC, milliseconds ASC, position ASC NULLS FIRST, time ASC NULLS FIRST) AS rn
+      ORDER BY file_date DESC, milliseconds ASC, position ASC NULLS LAST, time ASC NULLS FIRST) AS rn
     FROM raw_lap_times WHERE driverId IS NOT NULL AND milliseconds IS NOT NULL)
   WHERE rn = 1)"""
 
@@ -107,7 +116,7 @@ kept_stops AS (
   FROM (
     SELECT *, row_number() OVER (
       PARTITION BY raceId, driverId, stop
-      ORDER BY file_date DESC, milliseconds ASC, lap ASC NULLS FIRST, time ASC NULLS FIRST) AS rn
+      ORDER BY file_date DESC, milliseconds ASC, lap ASC NULLS LAST, time ASC NULLS FIRST) AS rn
     FROM raw_pit_stops WHERE driverId IS NOT NULL AND milliseconds IS NOT NULL)
   WHERE rn = 1)"""
 

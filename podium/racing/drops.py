@@ -99,6 +99,39 @@ def process_drops(
     return stored_counts(spark, wh).withColumn("drops", F.lit(len(file_dates)).cast("int"))
 
 
+def drop_outcomes(
+    spark: SparkSession, wh: Warehouse, zone: DropZone, file_dates: list[str], data_source: str = "",
+) -> DataFrame:
+    """Processes drops in ascending date order; one row per drop and table: did its job succeed?
+
+    ``stored_rows`` counts the table after the job; a failed job leaves it as it was.
+    """
+    rows = []
+
+    def note(file_date: str, outcomes: dict[str, str]) -> None:
+        rows.extend(
+            (file_date, spec.name, "Failed" if outcomes[spec.name] == "failed" else "Success", wh.row_count(spec))
+            for spec in T.ALL_TABLES
+        )
+
+    process_drops(spark, wh, zone, file_dates, data_source, on_drop=note)
+    return spark.createDataFrame(rows, "file_date STRING, table_name STRING, status STRING, stored_rows BIGINT")
+
+
+def continue_from_stored(
+    spark: SparkSession, root: str, zone: DropZone, file_date: str, data_source: str = "",
+) -> DataFrame:
+    """Opens the tables an earlier session left under ``root`` and processes the next drop on them.
+
+    One row per table: rows found on opening, and rows after the drop.
+    """
+    wh = Warehouse(spark, root)
+    opened = {spec.name: wh.row_count(spec) for spec in T.ALL_TABLES}
+    process_drop(spark, wh, zone, file_date, data_source)
+    rows = [(spec.name, opened[spec.name], wh.row_count(spec)) for spec in T.ALL_TABLES]
+    return spark.createDataFrame(rows, "table_name STRING, opened_rows BIGINT, stored_rows BIGINT")
+
+
 AUDIT_COLUMNS = ("ingestion_date", "created_date", "updated_date")
 
 

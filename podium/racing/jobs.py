@@ -157,6 +157,24 @@ def orphan_results(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def longest_winning_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return R.longest_winning_streaks(_season_results(spark, folder))
+
+
+def namesake_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    names = A.latest_driver_names(A.read_raw(spark, folder, "raw_drivers"))
+    return R.namesake_seasons(_season_results(spark, folder), names)
+
+
+def undercut_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return L.undercut_outcomes(_laps(spark, folder), _stops(spark, folder))
+
+
+def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the facts of all drops into a new folder under the session's shared folder."""
+    return Q.load_with_quarantine(Q.read_tables(spark, folder), new_work_folder(spark, "quarantined-load"))
+
+
 def late_results(spark: SparkSession, folder: str) -> DataFrame:
     return Q.late_results(A.read_raw(spark, folder, "raw_results"))
 

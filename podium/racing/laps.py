@@ -297,3 +297,46 @@ t AS (
     ) AS best_ms
   FROM kept_qualifying)
 SELECT race_id, driver_id, qualify_id, best_ms, best_ms - min(best_ms) OVER (PARTITION BY race_id) AS gap_ms FROM t"""
+
+
+def undercut_outcomes(laps: DataFrame, stops: DataFrame) -> DataFrame:
+    """Attempts to pass the car one place ahead by stopping before it does, and whether they worked.
+
+    ``gained`` compares both cars a lap after the rival's own stop; it is NULL if either has no
+    position there.
+    """
+    places = laps.select("race_id", "driver_id", "lap", "position")
+    stop_laps = stops.where("lap is not null").groupBy("race_id", "driver_id").agg(
+        F.collect_set("lap").alias("stop_laps"))
+    # Positions before a stop are those of the lap before it.
+    before = places.withColumn("stop_lap", F.col("lap") + 1)
+    attempts = stop_laps.select("race_id", "driver_id", F.explode("stop_laps").alias("stop_lap")).join(
+        before.drop("lap"), ["race_id", "driver_id", "stop_lap"])
+    next_stop = F.array_min(F.filter("stop_laps", lambda lap: lap >= F.col("stop_lap")))
+    rivals = before.join(stop_laps, ["race_id", "driver_id"]).select(
+        "race_id", "stop_lap", F.col("driver_id").alias("rival_id"), (F.col("position") + 1).alias("position"),
+        next_stop.alias("rival_stop_lap"),
+    ).where("rival_stop_lap > stop_lap")
+    after = places.select("race_id", "driver_id", (F.col("lap") - 1).alias("rival_stop_lap"), F.col("position").alias("own"))
+    rival_after = after.withColumnsRenamed({"driver_id": "rival_id", "own": "rival"})
+    return (
+        attempts.join(rivals, ["race_id", "stop_lap", "position"])
+        .join(after, ["race_id", "driver_id", "rival_stop_lap"], "left")
+        .join(rival_after, ["race_id", "rival_id", "rival_stop_lap"], "left")
+        .select("race_id", "driver_id", "stop_lap", "rival_id", "rival_stop_lap", (F.col("own") < F.col("rival")).alias("gained"))
+    )
+
+
+UNDERCUT_OUTCOMES_SQL = f"""WITH {KEPT_LAPS_SQL}, {KEPT_STOPS_SQL},
+pits AS (SELECT DISTINCT race_id, driver_id, lap FROM kept_stops WHERE lap IS NOT NULL),
+attempts AS (
+  SELECT s.race_id, s.driver_id, s.lap AS stop_lap, r.driver_id AS rival_id, min(p.lap) AS rival_stop_lap
+  FROM pits s
+  JOIN kept_laps a ON a.race_id = s.race_id AND a.driver_id = s.driver_id AND a.lap = s.lap - 1
+  JOIN kept_laps r ON r.race_id = s.race_id AND r.lap = s.lap - 1 AND r.position = a.position - 1
+  JOIN pits p ON p.race_id = r.race_id AND p.driver_id = r.driver_id AND p.lap >= s.lap
+  GROUP BY ALL HAVING min(p.lap) > s.lap)
+SELECT t.*, a.position < r.position AS gained
+FROM attempts t
+LEFT JOIN kept_laps a ON a.race_id = t.race_id AND a.driver_id = t.driver_id AND a.lap = t.rival_stop_lap + 1
+LEFT JOIN kept_laps r ON r.race_id = t.race_id AND r.driver_id = t.rival_id AND r.lap = t.rival_stop_lap + 1"""

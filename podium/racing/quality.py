@@ -7,7 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from podium.operators.conform import keep_first
+from podium.operators.upsert import final_state
 from podium.racing.archive import RAW_TABLES, read_raw
+from podium.session import materialize
 
 # Columns a drop must fill, per raw table: upsert keys and fields declared non-nullable.
 CHECKED_COLUMNS = {
@@ -248,3 +251,63 @@ def dimension_changes(tables: dict[str, DataFrame]) -> DataFrame:
 
 def read_tables(spark: SparkSession, folder: str, names=RAW_TABLES) -> dict[str, DataFrame]:
     return {name: read_raw(spark, folder, name) for name in names}
+
+
+# Keys by which the rows of each fact table are stored.
+ROW_KEYS = {
+    "raw_results": ["resultId", "raceId"],
+    "raw_pit_stops": ["raceId", "driverId", "stop"],
+    "raw_lap_times": ["raceId", "driverId", "lap"],
+    "raw_qualifying": ["qualifyId", "raceId"],
+}
+
+
+def judged_rows(rows: DataFrame, keys: list[str], races: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Drop rows, exact repeats once, with the ``reason`` why a row cannot be stored (NULL: it can).
+
+    A row needs all parts of its key, a race and a driver that the same drop lists, and a key that
+    no other row of the drop has.
+    """
+    known_races = races.select("file_date", "raceId").distinct().withColumn("_race", F.lit(True))
+    known_drivers = drivers.select("file_date", "driverId").distinct().withColumn("_driver", F.lit(True))
+    same_key = Window.partitionBy("file_date", *keys)
+    reason = (
+        F.when(_any_null(sorted({*keys, "raceId", "driverId"})), "missing key")
+        .when(F.col("_race").isNull(), "unknown race")
+        .when(F.col("_driver").isNull(), "unknown driver")
+        .when(F.col("_same") > 1, "repeated key")
+    )
+    return (
+        rows.distinct().withColumn("_same", F.count(F.lit(1)).over(same_key))
+        .join(known_races, ["file_date", "raceId"], "left")
+        .join(known_drivers, ["file_date", "driverId"], "left")
+        .select(*rows.columns, reason.alias("reason"))
+    )
+
+
+def load_with_quarantine(tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Stores the good rows of every drop by key and sets bad ones aside; counts per table and drop.
+
+    ``folder`` gets ``stored/<table>``, where each key has its row from the latest drop, and
+    ``quarantine/<table>``, whole rows with their drop and the reason. Of results that share a race
+    and driver in a drop, only the lowest result id counts.
+    """
+    counts = []
+    for name, keys in ROW_KEYS.items():
+        rows = tables[name]
+        once = rows
+        if name == "raw_results":
+            once = keep_first(rows, ["file_date", "raceId", "driverId"], [F.col("resultId").asc_nulls_last()])
+        judged = materialize(judged_rows(once, keys, tables["raw_races"], tables["raw_drivers"]), f"judged-{name}")
+        good = judged.where("reason is null").drop("reason")
+        final_state(good, keys, "file_date").write.parquet(f"{folder}/stored/{name}")
+        judged.where("reason is not null").write.parquet(f"{folder}/quarantine/{name}")
+        read = rows.groupBy("file_date").agg(F.count(F.lit(1)).alias("read_rows"))
+        kept = judged.groupBy("file_date").agg(
+            F.count("reason").alias("quarantined_rows"), F.count_if(F.col("reason").isNull()).alias("loaded_rows"))
+        counts.append(read.join(kept, "file_date").select(
+            F.lit(name).alias("table_name"), "file_date", "read_rows",
+            (F.col("read_rows") - F.col("quarantined_rows") - F.col("loaded_rows")).alias("repeated_rows"),
+            "quarantined_rows", "loaded_rows",
+        ))
+    return reduce(DataFrame.union, counts)

@@ -330,3 +330,73 @@ SELECT grid, count(*) AS entries,
        count(position) / count(*) AS finish_rate,
        avg(position_order) AS mean_order
 FROM stored_results GROUP BY grid"""
+
+
+def longest_winning_streaks(season_results: DataFrame) -> DataFrame:
+    """Each winner's longest run of won races, the earliest of equally long ones.
+
+    A driver's races follow each other by date across seasons; races they did not enter do not
+    break a run. Wins of one run share the number of races lost before them.
+    """
+    by_date = Window.partitionBy("driver_id").orderBy("date", "race_id")
+    races = (
+        season_results.where("date is not null and driver_id is not null")
+        .groupBy("driver_id", "race_id", "date")
+        .agg(F.coalesce(F.max(F.col("position") == 1), F.lit(False)).alias("won"))
+        .withColumns({"nth": F.row_number().over(by_date), "lost": F.count_if(~F.col("won")).over(by_date)})
+    )
+    runs = races.where("won").groupBy("driver_id", "lost").agg(
+        F.count(F.lit(1)).alias("wins"),
+        F.min_by("race_id", "nth").alias("first_race_id"),
+        F.max_by("race_id", "nth").alias("last_race_id"),
+    )
+    longest = F.max_by(F.struct("wins", "first_race_id", "last_race_id"), F.struct("wins", -F.col("lost")))
+    return runs.groupBy("driver_id").agg(longest.alias("run")).select("driver_id", "run.*")
+
+
+LONGEST_WINNING_STREAKS_SQL = f"""{WITH_SEASONS},
+races AS (SELECT driver_id, race_id, date, bool_or(coalesce(position = 1, false)) AS won
+          FROM season_results WHERE date IS NOT NULL AND driver_id IS NOT NULL GROUP BY ALL),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY driver_id ORDER BY date, race_id) AS n,
+                    row_number() OVER (PARTITION BY driver_id, won ORDER BY date, race_id) AS k
+             FROM races),
+runs AS (SELECT driver_id, count(*) AS wins, min(n) AS a, max(n) AS b
+         FROM numbered WHERE won GROUP BY driver_id, n - k),
+best AS (SELECT *, row_number() OVER (PARTITION BY driver_id ORDER BY wins DESC, a) AS pick FROM runs)
+SELECT b.driver_id, b.wins, f.race_id AS first_race_id, l.race_id AS last_race_id
+FROM best b JOIN numbered f ON f.driver_id = b.driver_id AND f.n = b.a
+JOIN numbered l ON l.driver_id = b.driver_id AND l.n = b.b
+WHERE b.pick = 1"""
+
+
+def namesake_seasons(season_results: DataFrame, names: DataFrame) -> DataFrame:
+    """Drivers who share a full name with another driver of the season, with their own points and wins.
+
+    Standings are kept by name and add namesakes up; this tells them apart. ``names`` holds
+    driver_id and driver_name.
+    """
+    season = season_results.where("race_year is not null")
+    own = (
+        season.groupBy("race_year", "driver_id", "race_id")
+        .agg(F.sum(F.col("points").cast("double")).alias("points"), F.max(F.col("position") == 1).alias("won"))
+        .groupBy("race_year", "driver_id")
+        .agg(F.sum("points").alias("points"), F.count_if("won").cast("bigint").alias("wins"))
+        .join(names, "driver_id")
+    )
+    same_name = Window.partitionBy("race_year", "driver_name")
+    return (
+        own.withColumn("drivers", F.count(F.lit(1)).over(same_name)).where("drivers > 1")
+        .select("race_year", "driver_name", "driver_id", "drivers", "points", "wins")
+    )
+
+
+NAMESAKE_SEASONS_SQL = f"""{WITH_SEASONS},
+names AS (SELECT driverId AS driver_id, concat_ws(' ', name.forename, name.surname) AS driver_name
+          FROM (SELECT *, row_number() OVER (PARTITION BY driverId ORDER BY file_date DESC) AS rn
+                FROM raw_drivers) WHERE rn = 1),
+own AS (SELECT race_year, driver_name, driver_id, sum(CAST(points AS DOUBLE)) AS points,
+               count(DISTINCT CASE WHEN position = 1 THEN race_id END) AS wins
+        FROM season_results JOIN names USING (driver_id) WHERE race_year IS NOT NULL GROUP BY ALL)
+SELECT race_year, driver_name, driver_id, drivers, points, wins
+FROM (SELECT *, count(*) OVER (PARTITION BY race_year, driver_name) AS drivers FROM own)
+WHERE drivers > 1"""

@@ -34,6 +34,9 @@ CASES = {
     "race_weekend_summary": (jobs.race_weekend_summary, results.RACE_WEEKEND_SUMMARY_SQL),
     "results_vs_lap_counts": (jobs.results_vs_lap_counts, results.RESULTS_VS_LAP_COUNTS_SQL),
     "orphan_results": (jobs.orphan_results, results.ORPHAN_RESULTS_SQL),
+    "longest_winning_streaks": (jobs.longest_winning_streaks, results.LONGEST_WINNING_STREAKS_SQL),
+    "namesake_seasons": (jobs.namesake_seasons, results.NAMESAKE_SEASONS_SQL),
+    "undercut_outcomes": (jobs.undercut_outcomes, laps.UNDERCUT_OUTCOMES_SQL),
     "late_results": (jobs.late_results, quality.LATE_RESULTS_SQL),
     "driver_history": (jobs.driver_history, quality.DRIVER_HISTORY_SQL),
     "drop_row_counts": (jobs.drop_row_counts, quality.DROP_ROW_COUNTS_SQL),
