@@ -141,7 +141,7 @@ def near_pairs(prints: DataFrame, distance: int = 3, sample: int = 2048) -> Data
     """
     total = prints.count()
     drawn = prints.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(sample).select("fingerprint")
-    known = np.array([row[0] for row in drawn.collect()], np.int64).view(np.uint64)
+    known = np.array([row[0] for row in drawn.collect()] or [0], np.int64).view(np.uint64)
     plan = plan_probes(known, total, distance)
 
     def signed(bits: Iterable[int]) -> int:
