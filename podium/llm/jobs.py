@@ -83,9 +83,9 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Judges every document by text measures and its likeness to those labelled good and not toxic."""
+    """Judges every document by text measures and its likeness to those of its language labelled good and not toxic."""
     good = _read(spark, folder, "labels").where("quality = 1 and toxic = 0").select("doc_id")
-    return quality_rules.apply_quality_rules(_read(spark, folder, "documents"), good)
+    return quality_rules.apply_quality_rules(_read(spark, folder, "documents"), good, group="lang")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,12 +5,14 @@ Everything here is built from Spark's own functions.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from podium.session import materialize
+
 BUCKETS = 1 << 13
+#: Documents are dealt into so many parts by key; none is scored by trusted documents of its own part.
+PARTS = 10
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -77,48 +79,78 @@ def gram_buckets(words: str = "words") -> Column:
     return F.transform(F.concat(words, pairs), lambda gram: F.pmod(gram, F.lit(BUCKETS)).cast("int"))
 
 
-def log_ratios(corpus: DataFrame, trusted: Column, text: str = "text") -> list[float]:
-    """Per bucket, the log of its share in trusted documents over its share in the whole corpus.
+def log_ratios(corpus: DataFrame, text: str = "text") -> DataFrame:
+    """(group, part, ratios): per bucket, the log of its share in trusted documents over its share in the group.
 
-    Tasks count buckets before anything is shuffled; the driver gets one row per bucket. If no
-    document is trusted all ratios are 0.
+    ``corpus`` has ``group``, ``part`` and ``is_trusted`` besides the text. The trusted documents of
+    a part are left out of that part's ratios. Where fewer than ``BUCKETS`` trusted n-grams remain
+    there is no row. Tasks count buckets before anything is shuffled.
+    """
+    grams = corpus.select(
+        "group", F.when(F.col("is_trusted"), F.col("part")).alias("part"), word_hashes(F.col(text)).alias("words")
+    ).select("group", "part", F.explode(gram_buckets()).alias("bucket"))
+    counts = materialize(grams.groupBy("group", "bucket").agg(
+        F.count(F.lit(1)).alias("corpus"),
+        F.array(*(F.count_if(F.col("part") == part) for part in range(PARTS))).alias("trusted")), "n-gram-counts")
+    # Buckets without n-grams get a row too, so that a bucket's number is its place in the ratios.
+    places = counts.select("group").distinct().select(
+        "group", F.explode(F.sequence(F.lit(0), F.lit(BUCKETS - 1))).alias("bucket"))
+    none = F.array_repeat(F.lit(0).cast("bigint"), PARTS)
+    filled = places.join(counts, ["group", "bucket"], "left").select(
+        "group", "bucket", F.coalesce("corpus", F.lit(0)).alias("corpus"), F.coalesce("trusted", none).alias("trusted"))
+    in_all = F.aggregate("trusted", F.lit(0).cast("bigint"), lambda done, n: done + n)
+    others = filled.select("group", "bucket", "corpus", in_all.alias("all"), F.posexplode("trusted").alias("part", "own")).select(
+        "group", "part", "bucket", "corpus", (F.col("all") - F.col("own")).alias("trusted"))
+    tables = others.groupBy("group", "part").agg(
+        F.sum("corpus").alias("total"), F.sum("trusted").alias("trusted_total"), F.count_if(F.col("corpus") > 0).alias("used"),
+        F.sort_array(F.collect_list(F.struct("bucket", "corpus", "trusted"))).alias("counts"),
+    ).where(F.col("trusted_total") >= BUCKETS)
+    ratio = lambda n: (
+        F.ln((n["trusted"] + 1) / (F.col("trusted_total") + F.col("used")))
+        - F.ln((n["corpus"] + 1) / (F.col("total") + F.col("used")))).cast("float")
+    return tables.select("group", "part", F.transform("counts", ratio).alias("ratios"))
+
+
+def least_ratios(scored: DataFrame, least_trusted: int = 20) -> DataFrame:
+    """(group, least): the log ratio under which a text lies far outside the trusted ones of its group.
+
+    That is three times the distance between their quartiles below the lower one. ``scored`` holds
+    the trusted documents; groups with fewer than ``least_trusted`` get no row.
     """
-    grams = corpus.select(trusted.alias("trusted"), word_hashes(F.col(text)).alias("words")).select(
-        "trusted", F.explode(gram_buckets()).alias("bucket"))
-    counts = grams.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("corpus"), F.count_if(F.col("trusted")).alias("trusted")).collect()
-    in_corpus = {row.bucket: row.corpus + 1 for row in counts}
-    in_trusted = {row.bucket: row.trusted + 1 for row in counts}
-    total, trusted_total = sum(in_corpus.values()) or 1, sum(in_trusted.values()) or 1
-    if trusted_total == len(counts):
-        return [0.0] * BUCKETS
-    return [
-        math.log(in_trusted.get(b, 1) / trusted_total) - math.log(in_corpus.get(b, 1) / total)
-        for b in range(BUCKETS)
-    ]
+    quartiles = scored.groupBy("group").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("log_ratio", [0.25, 0.75], 10_000).alias("q"))
+    return quartiles.where(F.col("n") >= least_trusted).select(
+        "group", (F.get("q", F.lit(0)) - 3 * (F.get("q", F.lit(1)) - F.get("q", F.lit(0)))).alias("least"))
 
 
 def apply_quality_rules(
-    docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", least_ratio: float = -0.055
+    docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", group: str | None = None
 ) -> DataFrame:
     """(key, the text measures, base_failed, log_ratio, kept) for every document.
 
     ``trusted`` holds the keys of documents known to be good. ``log_ratio`` is the mean over a
     text's words and word pairs of how much likelier they are in trusted documents than in the
-    corpus; documents under ``least_ratio`` are not kept. ``base_failed`` marks texts with under 50
-    words or with over half of them in repeated runs; those are never kept. NULL texts count as
-    empty, rows with a NULL key are judged by their text alone, and repeated rows stay.
+    corpus. Both are counted within each value of the column ``group``, such as the language, so
+    that a group with few trusted documents is not taken for a bad one; it is 0 where these are too
+    few to tell. Documents far below the trusted ones of their group are not kept. ``base_failed``
+    marks texts with under 50 words or with over half of them in repeated runs; those are never
+    kept. NULL texts count as empty, rows with a NULL key are judged by their text alone, NULL
+    groups form one group with empty ones, and repeated rows stay.
     """
     # The list of trusted documents grows with the corpus, so it is never sent whole to every task.
     marks = trusted.select(F.col(key)).where(F.col(key).isNotNull()).distinct().withColumn("is_trusted", F.lit(True))
-    marked = docs.select(key, text).join(marks.hint("merge"), key, "left")
-    ratios = log_ratios(marked, F.coalesce("is_trusted", F.lit(False)), text)
-    table = F.split(F.lit(",".join(f"{ratio:.5f}" for ratio in ratios)), ",").cast("array<double>")
-    measured = with_text_measures(docs.select(key, text), text)
-    total = F.aggregate(gram_buckets(), F.lit(0.0), lambda done, bucket: done + F.get(table, bucket))
-    return (
-        measured.withColumn("log_ratio", total / F.greatest(2 * F.col("n_words"), F.lit(1)))
+    name = F.coalesce(F.col(group).cast("string"), F.lit("")) if group else F.lit("")
+    dealt = docs.select(key, text, name.alias("group"), F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int").alias("part"))
+    ratios = log_ratios(dealt.join(marks.hint("merge"), key, "left"), text)
+    total = F.aggregate(gram_buckets(), F.lit(0.0), lambda done, bucket: done + F.get("ratios", bucket))
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "log_ratio"]
+    # One row of ratios for each group and part.
+    scored = materialize(
+        with_text_measures(dealt, text).drop(text).join(F.broadcast(ratios), ["group", "part"], "left")
+        .withColumn("log_ratio", F.coalesce(total / F.greatest(2 * F.col("n_words"), F.lit(1)), F.lit(0.0)))
         .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-        .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= least_ratio))
-        .select(key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "log_ratio", "kept")
-    )
+        .select(key, "group", *measures), "quality-scores")
+    least = least_ratios(scored.where(~F.col("base_failed")).join(marks.hint("merge"), key))
+    return scored.join(F.broadcast(least), "group", "left").select(
+        key, *measures,
+        (~F.col("base_failed") & F.coalesce(F.col("log_ratio") >= F.col("least"), F.lit(True))).alias("kept"))

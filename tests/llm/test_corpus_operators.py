@@ -93,6 +93,18 @@ def test_text_measures_equal_counting_by_hand(spark):
         assert row.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
 
 
+def test_clean_texts_of_a_language_with_few_trusted_ones_are_kept(spark):
+    words = {"aa": NAMES, "bb": ["kato", "mivu", "sole", "pira", "dunu", "rafe", "gilo"], "cc": ["wrzask", "pstryk", "chrzan"]}
+    rows = [(i, prose(220, words[lang]), lang) for i, lang in enumerate(["aa"] * 200 + ["bb"] * 200 + ["cc"] * 20)]
+    rows += [(900 + i, " ".join(f"{w}###" for w in prose(220, words["bb"]).split()), "bb") for i in range(10)]
+    trusted = spark.createDataFrame([(i,) for i in [*range(150), *range(200, 230)]], "doc_id int")
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    found = quality_rules.apply_quality_rules(docs, trusted, group="lang").collect()
+    assert len(found) == len(rows)
+    assert {r.doc_id for r in found if not r.kept and not r.base_failed} == set(range(900, 910))
+    assert {r.log_ratio for r in found if 400 <= r.doc_id < 420} == {0}
+
+
 def test_personal_data_of_fixed_form_and_from_context(spark):
     rows = [(i, f"Please note the account: +1 555 555 01{i:02d} today.") for i in range(8)]
     rows += [(20, "His account: 9982-1177 is closed."), (21, "in 2024 and 123456 items"), (22, None), (23, ""),
