@@ -158,3 +158,63 @@ def test_licences_by_their_sentences(spark):
     found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
     assert sorted((r.doc_id, r.rule, r.times) for r in found) == [
         (0, "mit-reference", 1), (1, "mit-full-text", 1), (2, "apache-2.0-notice", 1), (6, "cc-by-nc-4.0-reference", 2)]
+
+
+MIT_TEXT = """Copyright (c) 2020 A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in
+all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM."""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+"""
+BSD_THIRD = """3. Neither the name of the University nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+"""
+GPL_NOTICE = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+"""
+
+
+def test_licences_as_published(spark):
+    texts = {
+        MIT_TEXT: "mit-text", "MIT License\n\n" + MIT_TEXT: "mit-full-text", " ".join(MIT_TEXT.split()[5:]): "mit-text",
+        BSD_TEXT: "bsd-2-clause-text", BSD_TEXT + BSD_THIRD: "bsd-3-clause-text", GPL_NOTICE: "gpl-3.0-notice",
+        GPL_NOTICE.replace("General", "Affero General"): "agpl-3.0-notice",
+        GPL_NOTICE.replace("software:", "software;").replace("Foundation, either version 3", "Foundation; either version 2"): "gpl-2.0-notice",
+        "This project is licensed under the MIT License - see the LICENSE.md file for details.": "mit-reference",
+        "This project is not licensed under the MIT License.": None,
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": "mpl-2.0-notice",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+        "provided that the above\ncopyright notice and this permission notice appear in all copies.": "isc-text",
+        'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.':
+            "apache-2.0-header",
+    }
+    docs = spark.createDataFrame([(text,) for text in texts], "doc_id string").withColumn("text", F.col("doc_id"))
+    found = [(r.doc_id, r.rule) for r in licences.find_licences(docs).collect()]
+    assert sorted(found) == sorted((text, rule) for text, rule in texts.items() if rule)
