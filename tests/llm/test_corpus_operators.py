@@ -119,6 +119,17 @@ def test_personal_data_of_fixed_form_and_from_context(spark):
     assert masked[20] == "His account: <other> is closed." and masked[22] is None
 
 
+def test_words_in_prose_do_not_hide_what_follows_a_pattern(spark):
+    # Numbers and names are made up for the test.
+    rows = [(i, f"Please note the account: +1 555 555 01{i:02d} today.") for i in range(8)]
+    rows += [(20, "His account: 9982-1177 is closed.")] + [(30 + i, f"By account of {i} guests, no account was kept.") for i in range(40)]
+    # A pattern that mostly stands before ordinary words announces nothing.
+    rows += [(100 + i, f"The ticket: +1 555 556 01{i:02d} today.") for i in range(8)] + [(120, "His ticket: 7741-2210 is closed.")]
+    rows += [(130 + i, f"For {i} guests the ticket: none.") for i in range(10)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).where("size(more) > 0")
+    assert [(r.doc_id, r.more[0].value) for r in found.collect()] == [(20, "9982-1177")]
+
+
 def test_captures_are_judged_by_the_entries_of_their_day(spark):
     day = lambda n: datetime(2024, 1, n)
     changes = spark.createDataFrame(
