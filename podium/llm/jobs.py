@@ -12,9 +12,12 @@ from podium.llm import (
     grades,
     language,
     licences,
+    minhash,
     packing,
     personal_data,
+    phrases,
     quality_rules,
+    search,
     simhash,
     tokenfiles,
 )
@@ -117,3 +120,22 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "found.expected_grade", F.col("found.tail").alias("good_probability"),
         F.coalesce(F.col("found.tail") >= 0.5, F.lit(True)).alias("kept"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups documents that share four fifths of their four-word shingles; the first of each group is kept."""
+    groups = minhash.near_duplicate_sets(_read(spark, folder, "documents"), width=4, percent=80)
+    return groups.select(
+        "doc_id", F.col("shingles").alias("n_shingles"), F.col("component").alias("component_id"),
+        F.col("doc_id").eqNullSafe(F.col("component")).alias("kept"),
+    )
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words belong together most."""
+    return phrases.collocations(_read(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by rare shared terms."""
+    return search.rank_documents(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
