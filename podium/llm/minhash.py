@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.llm.arrowtext import text_blocks
@@ -138,9 +138,10 @@ def near_duplicate_sets(
     count in no component's smallest key, which is NULL only if all its keys are. Repeated rows stay.
     Other columns are not read.
 
-    Equal texts are one node. Nodes that share a band are first held against the least node of their
-    bands, then, where a band still holds nodes of several components, against all nodes of the
-    others: every pair that shares a band ends up in one component or is compared.
+    Equal texts are one node. Nodes that share a band are first held against the least nodes of their
+    bands. Where a band then still holds nodes of several components, those that also share a rare
+    shingle are compared. So large groups of copies need no comparison of all pairs, and no link
+    between components is missed.
     """
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     source = source.withColumn("digest", F.unhex(F.sha2("text", 256)))
@@ -162,21 +163,19 @@ def near_duplicate_sets(
     pairs = materialize(first.groupBy("node").agg(F.min("leader").alias("b")).select(F.col("node").alias("a"), "b"), "pairs")
     links = materialize(confirmed_links(pairs, texts, width, percent), "links")
 
-    for whole in (False, True):
+    for leaders in (True, False):
         found = connected_components(links, "a", "b")
         placed = materialize(
             shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
-        lead = placed.where("node = leader").select("band", F.col("component").alias("lead"))
-        apart = placed.join(lead, "band").where("component <> lead")
-        if whole:
-            other = placed.select("band", *(F.col(c).alias(f"o_{c}") for c in ("node", "shingles", "component")))
-            apart = apart.join(other, "band").where(
-                f"component <> o_component and {fits('shingles', 'o_shingles')}"
-            ).select(F.greatest("node", "o_node").alias("a"), F.least("node", "o_node").alias("b"))
+        if leaders:
+            lead = placed.where("node = leader").select("band", F.col("component").alias("lead"))
+            apart = placed.join(lead, "band").where(f"component <> lead and {fits('shingles', 'leader_shingles')}")
+            more = apart.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
         else:
-            apart = apart.where(fits("shingles", "leader_shingles")).select(
-                F.col("node").alias("a"), F.col("leader").alias("b"))
-        more = materialize(apart.distinct().join(pairs, ["a", "b"], "left_anti"), "pairs")
+            mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+            left = placed.join(mixed, "band", "left_semi").select("node", "shingles", "component").distinct()
+            more = _rare_shingle_pairs(left, texts, width, percent).distinct()
+        more = materialize(more.join(pairs, ["a", "b"], "left_anti"), "pairs")
         pairs, links = pairs.union(more), links.union(materialize(confirmed_links(more, texts, width, percent), "links"))
 
     found = connected_components(links, "a", "b")
@@ -200,3 +199,32 @@ def _shared_bands(nodes: DataFrame) -> DataFrame:
     leaders = leaders.where("n > 1").select(
         "band", F.col("leader.node").alias("leader"), F.col("leader.shingles").alias("leader_shingles"))
     return materialize(bands.join(leaders, "band"), "shared-bands")
+
+
+def _rare_shingle_pairs(nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """(a, b): nodes of different components that may still be similar enough.
+
+    Shingles are put in one order for all nodes, the rarest first. All that two nodes share lies behind
+    the first one they share, so that one must leave enough of both. A text with many changes of its own
+    starts with unique shingles and meets nobody.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in enumerate(batch.column(3).to_pylist()):
+                found = shingle_set(text.encode(), width)
+                hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
+                one = batch.select([0, 1, 2]).take(pa.array(np.full(len(hashes), row)))
+                yield one.append_column("shingle", pa.array(hashes.view(np.int64)))
+
+    rows = materialize(nodes.select("node", "shingles", "component").join(texts, "node").mapInArrow(
+        run, "node bigint, shingles bigint, component bigint, shingle bigint"), "shingles")
+    times = rows.groupBy("shingle").agg(F.count("*").alias("times"))
+    rarest = F.row_number().over(Window.partitionBy("node").orderBy("times", "shingle"))
+    first = rows.join(times, "shingle").withColumn("place", rarest).where(
+        f"times > 1 and 100 * (shingles - place + 1) >= {percent} * shingles").drop("times")
+    first = materialize(first, "rare-shingles")
+    other = first.select("shingle", *(F.col(c).alias(f"o_{c}") for c in ("node", "shingles", "component", "place")))
+    enough = f"{100 + percent} * (1 + least(shingles - place, o_shingles - o_place)) >= {percent} * (shingles + o_shingles)"
+    return first.join(other, "shingle").where(f"node > o_node and component <> o_component and {enough}").select(
+        F.col("node").alias("a"), F.col("o_node").alias("b"))
