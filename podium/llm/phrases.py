@@ -17,7 +17,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.llm.arrowtext import flat_text, text_blocks
@@ -30,6 +31,7 @@ UNKNOWN = "und"
 FILTER_BITS = 1 << 26
 #: So many most frequent words count as hot: windows that start with them are dealt out by more words.
 HOT_WORDS = 64
+_DEALS = 1 << 20
 _BLOCK = 4 << 20
 
 # A-Z become a-z; signs and line breaks that end a piece become full stops.
@@ -75,19 +77,23 @@ def frequent_filter(words: DataFrame, least: int) -> np.ndarray:
     return whole
 
 
-def count_windows(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(lang, w1 ... w4, times): the longest window from each frequent word, equal ones of a block together."""
+def count_windows(docs: DataFrame, frequent: np.ndarray, hot: set[bytes]) -> DataFrame:
+    """The longest window from each frequent word, equal ones of a block together.
+
+    Columns are ``head`` (the first two words and the language), ``w3``, ``w4`` and ``times``. ``deal``
+    depends on the first ``depth`` words alone: two, or one more than the hot ones that a window starts
+    with. So no value of ``deal`` grows with a single frequent phrase.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, words in _language_texts(batches):
-            yield _block_windows(language, words, frequent)
+            yield _block_windows(language, words, frequent, hot)
 
-    columns = ", ".join(f"{w} string" for w in WORDS)
-    return docs.mapInArrow(run, f"lang string, {columns}, times bigint")
+    return docs.mapInArrow(run, "deal int, depth int, head string, w3 string, w4 string, times bigint")
 
 
-def _block_windows(language: bytes, words: list[bytes], frequent: np.ndarray) -> pa.RecordBatch:
-    names, start = [b"."], zlib.crc32(language + b" ")
+def _block_windows(language: bytes, words: list[bytes], frequent: np.ndarray, hot: set[bytes]) -> pa.RecordBatch:
+    names, places, start = [b""], [0], zlib.crc32(language + b" ")
     distinct = set(words)
     distinct.discard(b".")
     codes = dict.fromkeys(distinct, 0)
@@ -96,6 +102,7 @@ def _block_windows(language: bytes, words: list[bytes], frequent: np.ndarray) ->
         if frequent[place >> 3] >> (place & 7) & 1:
             codes[word] = len(names)
             names.append(word)
+            places.append(place)
     codes[b"."] = 0
     code = np.zeros(len(words) + LONGEST, np.uint64)
     code[:len(words)] = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
@@ -106,34 +113,39 @@ def _block_windows(language: bytes, words: list[bytes], frequent: np.ndarray) ->
     # Two words fit one number, so the windows are told apart by the ranks of their halves.
     halves = [np.unique(window[k] << np.uint64(32) | window[k + 1], return_inverse=True)[1].astype(np.uint64) for k in (0, 2)]
     _, first, times = np.unique(halves[0] << np.uint64(32) | halves[1], return_index=True, return_counts=True)
+    window = [part[first].astype(np.int64) for part in window]
+
+    is_hot = np.array([name in hot for name in names])
+    led = np.cumprod([is_hot[part] for part in window[:3]], 0).sum(0)
+    depth = np.maximum(led + 1, 2)
+    deal = np.zeros(len(first), np.int64)
+    for k, part in enumerate(window):
+        deal = np.where(k < depth, deal * 1_000_003 + np.array(places)[part], deal) % 2_147_483_647
+    text = pa.array(names, pa.binary()).cast(pa.string())
+    head = pc.binary_join_element_wise(text.take(pa.array(window[0])), text.take(pa.array(window[1])), language.decode(), " ")
     text = pa.array([None, *names[1:]], pa.binary()).cast(pa.string())
     return pa.record_batch([
-        pa.array([language.decode()] * len(first), pa.string()), *(text.take(pa.array(part[first])) for part in window),
-        pa.array(times, pa.int64())], names=["lang", *WORDS, "times"])
+        pa.array(deal % _DEALS, pa.int32()), pa.array(depth, pa.int32()), head, text.take(pa.array(window[2])),
+        text.take(pa.array(window[3])), pa.array(times, pa.int64())], names=["deal", "depth", "head", "w3", "w4", "times"])
 
 
-def shorten_windows(windows: DataFrame, hot: list[str], least: int) -> DataFrame:
-    """The same windows, each cut where its phrase from the first word on occurs under ``least`` times.
+def shorten_windows(windows: DataFrame, least: int) -> DataFrame:
+    """(lang, w1 ... w4, times) of windows cut where their first two or three words are too rare together.
 
-    Windows are dealt out by their first two words, or by one word more than the hot ones they start
-    with, so that no group grows with a single frequent phrase. Within a group all longer phrases are
-    counted in full; the shorter ones are left to the ROLLUP.
+    Windows with the same first ``depth`` words meet in one task, so their phrases of that length and
+    more are counted in full there. Shorter ones start with hot words and are left to the ROLLUP.
     """
-    is_hot = [F.coalesce(F.col(w).isin(hot), F.lit(False)) for w in WORDS]
-    depth = F.when(~(is_hot[0] & is_hot[1]), 2).when(~is_hot[2], 3).otherwise(4)
-    deal = F.when(depth == 2, F.xxhash64("lang", "w1", "w2")).when(
-        depth == 3, F.xxhash64("lang", "w1", "w2", "w3")).otherwise(F.xxhash64("lang", *WORDS))
-    dealt = windows.withColumns({"deal": deal, "depth": depth}).repartition("deal")
-    whole = dealt.groupBy("deal", "depth", "lang", *WORDS).agg(F.sum("times").alias("f4"))
-
-    def within(k: int) -> Column:
-        return F.sum("f4").over(Window.partitionBy("deal", "depth", "lang", *WORDS[:k]))
-
-    counted = whole.withColumn("f3", within(3)).withColumn("f2", within(2))
-    rare = [(F.col("depth") <= k) & (F.col(f"f{k}") < least) for k in (2, 3, 4)]
-    return counted.select(
-        "lang", "w1", F.when(~rare[0], F.col("w2")).alias("w2"), F.when(~rare[0] & ~rare[1], F.col("w3")).alias("w3"),
-        F.when(~rare[0] & ~rare[1] & ~rare[2], F.col("w4")).alias("w4"), F.col("f4").alias("times"))
+    counted = windows.repartition("deal").withColumn(
+        "f3", F.sum("times").over(Window.partitionBy("deal", "depth", "head", "w3"))
+    ).withColumn("f2", F.sum("times").over(Window.partitionBy("deal", "depth", "head")))
+    two = (F.col("depth") > 2) | (F.col("f2") >= least)
+    three = two & ((F.col("depth") > 3) | (F.col("f3") >= least))
+    part = F.split("head", " ", 3)
+    short = counted.select(
+        F.when(two, F.col("head")).otherwise(F.concat_ws("  ", F.substring_index("head", " ", 1), part[2])).alias("head"),
+        F.when(three, F.col("w3")).alias("w3"), F.when(three, F.col("w4")).alias("w4"), "times")
+    return short.groupBy("head", "w3", "w4").agg(F.sum("times").alias("times")).select(
+        part[2].alias("lang"), part[0].alias("w1"), F.nullif(part[1], F.lit("")).alias("w2"), "w3", "w4", "times")
 
 
 def phrase_counts(windows: DataFrame, least: int) -> DataFrame:
@@ -159,8 +171,8 @@ def collocations(
     """
     source = docs.select(F.coalesce(F.col(language), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     words = materialize(count_words(source), "word-counts")
-    hot = [row[0] for row in words.groupBy("word").agg(F.sum("times").alias("n")).orderBy(F.desc("n"), "word").limit(HOT_WORDS).collect()]
-    windows = shorten_windows(count_windows(source, frequent_filter(words, least)), hot, least)
+    hot = {row[0].encode() for row in words.groupBy("word").agg(F.sum("times").alias("n")).orderBy(F.desc("n"), "word").limit(HOT_WORDS).collect()}
+    windows = shorten_windows(count_windows(source, frequent_filter(words, least), hot), least)
     phrases = materialize(phrase_counts(windows, least), "phrase-counts")
     rated = materialize(_rate(phrases, least), "rated-phrases")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
