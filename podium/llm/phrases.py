@@ -4,9 +4,9 @@ Every word starts one window, the longest phrase that could begin there, padded
 piece of text ends. Only these windows are counted. One ROLLUP over the window's columns then gives
 the count of every shorter phrase too, since each is the start of some window.
 
-Most windows of a large corpus are unique, and so cost much and decide nothing. Two exact steps
-shorten them first: a word that is too rare for any phrase ends a window, and so does the first word
-whose phrase, counted over all windows with the same start, is too rare.
+Most windows of a large corpus are unique, and so cost much and decide nothing. So windows end early
+where a word, two neighbours or a phrase counted over all windows with the same start are too rare for
+any phrase that counts. No such phrase loses an occurrence.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.llm.arrowtext import flat_text, text_blocks
@@ -27,8 +28,9 @@ from podium.session import materialize
 LONGEST = 4
 WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
 UNKNOWN = "und"
-#: Bits of the filter of words that are frequent enough; it may let rare words pass, never the reverse.
-FILTER_BITS = 1 << 26
+#: Bits of each filter of what is frequent enough, 8 MB; a prime, to spread numbers evenly. Filters may
+#: let rare words pass, never the reverse. On vast corpora they pass more, which costs time alone.
+FILTER_BITS = 67_108_859
 #: So many most frequent words count as hot: windows that start with them are dealt out by more words.
 HOT_WORDS = 64
 _DEALS = 1 << 20
@@ -65,19 +67,62 @@ def count_words(docs: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "word").agg(F.sum("times").alias("times"))
 
 
-def frequent_filter(words: DataFrame, least: int) -> np.ndarray:
-    """One bit for each hash of a word that occurs ``least`` times in some language, 8 MB at most."""
+def frequent_filter(counts: DataFrame, number: Column, least: int) -> np.ndarray:
+    """One bit for each remainder of a ``number`` whose row has ``times`` of at least ``least``."""
     # Spark's bitmaps count places from 1.
-    place = F.crc32(F.concat_ws(" ", "lang", "word")) % FILTER_BITS + 1
-    bits = words.where(F.col("times") >= least).select(place.alias("place")).groupBy(
+    place = number % FILTER_BITS + 1
+    bits = counts.where(F.col("times") >= least).select(place.alias("place")).groupBy(
         F.bitmap_bucket_number("place").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
-    whole = np.zeros(FILTER_BITS // 8, np.uint8)
+    whole = np.zeros((FILTER_BITS // 32768 + 1) * 4096, np.uint8)
     for part, found in bits.collect():
         whole[(part - 1) * len(found):part * len(found)] = np.frombuffer(found, np.uint8)
     return whole
 
 
-def count_windows(docs: DataFrame, frequent: np.ndarray, hot: set[bytes]) -> DataFrame:
+def _passes(frequent: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    place = numbers % FILTER_BITS
+    return (frequent[place >> 3] >> (place & 7) & 1).astype(bool)
+
+
+class _Words(NamedTuple):
+    """The frequent words of a block: each one's text and 32-bit number, and their places in order.
+
+    Word 0 stands for all rare words and ends of pieces.
+    """
+
+    texts: list[bytes]
+    numbers: np.ndarray
+    order: np.ndarray
+
+    def pairs(self) -> np.ndarray:
+        """A number for each word and the one after it, 0 unless both are frequent."""
+        number = self.numbers[self.order]
+        pair = np.where((self.order[:-1] > 0) & (self.order[1:] > 0), (number[:-1] >> 1 << 32) + number[1:], 0)
+        return np.append(pair, 0)
+
+
+def _frequent_words(language: bytes, words: list[bytes], frequent: np.ndarray) -> _Words:
+    distinct = list(set(words) - {b"."})
+    start = zlib.crc32(language + b" ")
+    numbers = np.fromiter((zlib.crc32(word, start) for word in distinct), np.int64, len(distinct))
+    known = np.flatnonzero(_passes(frequent, numbers)).tolist()
+    codes = dict.fromkeys(distinct, 0) | {distinct[i]: k for k, i in enumerate(known, 1)} | {b".": 0}
+    order = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
+    return _Words([b"", *(distinct[i] for i in known)], np.append(0, numbers[known]), order)
+
+
+def count_pairs(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """(pair, times) of neighbouring frequent words, each pair as a number."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for language, words in _language_texts(batches):
+            pairs, times = np.unique(_frequent_words(language, words, frequent).pairs(), return_counts=True)
+            yield pa.record_batch([pa.array(pairs), pa.array(times, pa.int64())], names=["pair", "times"])
+
+    return docs.mapInArrow(run, "pair bigint, times bigint").groupBy("pair").agg(F.sum("times").alias("times"))
+
+
+def count_windows(docs: DataFrame, frequent: np.ndarray, together: np.ndarray, hot: set[bytes]) -> DataFrame:
     """The longest window from each frequent word, equal ones of a block together.
 
     Columns are ``head`` (the first two words and the language), ``w3``, ``w4`` and ``times``. ``deal``
@@ -87,43 +132,35 @@ def count_windows(docs: DataFrame, frequent: np.ndarray, hot: set[bytes]) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, words in _language_texts(batches):
-            yield _block_windows(language, words, frequent, hot)
+            yield _block_windows(language, _frequent_words(language, words, frequent), together, hot)
 
     return docs.mapInArrow(run, "deal int, depth int, head string, w3 string, w4 string, times bigint")
 
 
-def _block_windows(language: bytes, words: list[bytes], frequent: np.ndarray, hot: set[bytes]) -> pa.RecordBatch:
-    names, places, start = [b""], [0], zlib.crc32(language + b" ")
-    distinct = set(words)
-    distinct.discard(b".")
-    codes = dict.fromkeys(distinct, 0)
-    for word in distinct:
-        place = zlib.crc32(word, start) % FILTER_BITS
-        if frequent[place >> 3] >> (place & 7) & 1:
-            codes[word] = len(names)
-            names.append(word)
-            places.append(place)
-    codes[b"."] = 0
-    code = np.zeros(len(words) + LONGEST, np.uint64)
-    code[:len(words)] = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
-    window = [code[:len(words)]]
+def _block_windows(language: bytes, words: _Words, together: np.ndarray, hot: set[bytes]) -> pa.RecordBatch:
+    count = len(words.order)
+    code = np.append(words.order, np.zeros(LONGEST, np.int64)).astype(np.uint64)
+    pairs = words.pairs()
+    joined = np.append((pairs > 0) & _passes(together, pairs), np.zeros(LONGEST, bool))
+    window = [code[:count]]
     for k in range(1, LONGEST):
-        window.append(np.where(window[-1] > 0, code[k:k + len(words)], 0).astype(np.uint64))
+        goes_on = (window[-1] > 0) & joined[k - 1:k - 1 + count]
+        window.append(np.where(goes_on, code[k:k + count], 0).astype(np.uint64))
     window = [part[window[0] > 0] for part in window]
     # Two words fit one number, so the windows are told apart by the ranks of their halves.
     halves = [np.unique(window[k] << np.uint64(32) | window[k + 1], return_inverse=True)[1].astype(np.uint64) for k in (0, 2)]
     _, first, times = np.unique(halves[0] << np.uint64(32) | halves[1], return_index=True, return_counts=True)
     window = [part[first].astype(np.int64) for part in window]
 
-    is_hot = np.array([name in hot for name in names])
+    is_hot = np.array([text in hot for text in words.texts])
     led = np.cumprod([is_hot[part] for part in window[:3]], 0).sum(0)
     depth = np.maximum(led + 1, 2)
     deal = np.zeros(len(first), np.int64)
     for k, part in enumerate(window):
-        deal = np.where(k < depth, deal * 1_000_003 + np.array(places)[part], deal) % 2_147_483_647
-    text = pa.array(names, pa.binary()).cast(pa.string())
+        deal = np.where(k < depth, deal * 1_000_003 + words.numbers[part], deal) % 2_147_483_647
+    text = pa.array(words.texts, pa.binary()).cast(pa.string())
     head = pc.binary_join_element_wise(text.take(pa.array(window[0])), text.take(pa.array(window[1])), language.decode(), " ")
-    text = pa.array([None, *names[1:]], pa.binary()).cast(pa.string())
+    text = pa.array([None, *words.texts[1:]], pa.binary()).cast(pa.string())
     return pa.record_batch([
         pa.array(deal % _DEALS, pa.int32()), pa.array(depth, pa.int32()), head, text.take(pa.array(window[2])),
         text.take(pa.array(window[3])), pa.array(times, pa.int64())], names=["deal", "depth", "head", "w3", "w4", "times"])
@@ -172,7 +209,9 @@ def collocations(
     source = docs.select(F.coalesce(F.col(language), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     words = materialize(count_words(source), "word-counts")
     hot = {row[0].encode() for row in words.groupBy("word").agg(F.sum("times").alias("n")).orderBy(F.desc("n"), "word").limit(HOT_WORDS).collect()}
-    windows = shorten_windows(count_windows(source, frequent_filter(words, least), hot), least)
+    frequent = frequent_filter(words, F.crc32(F.concat_ws(" ", "lang", "word")), least)
+    together = frequent_filter(count_pairs(source, frequent), F.col("pair"), least)
+    windows = shorten_windows(count_windows(source, frequent, together, hot), least)
     phrases = materialize(phrase_counts(windows, least), "phrase-counts")
     rated = materialize(_rate(phrases, least), "rated-phrases")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
