@@ -27,6 +27,8 @@ BANDS, BAND_VALUES = 40, 5
 SIZE = BANDS * BAND_VALUES
 #: Few enough for their orders of places to stay in a processor's cache.
 _ELEMENTS_AT_ONCE = 1 << 14
+#: Classes in which shared shingles are counted before texts are compared.
+CLASSES = 32
 _STEPS = np.arange(1, SIZE + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -206,7 +208,8 @@ def _rare_shingle_pairs(nodes: DataFrame, texts: DataFrame, width: int, percent:
 
     Shingles are put in one order for all nodes, the rarest first. All that two nodes share lies behind
     the first one they share, so that one must leave enough of both. A text with many changes of its own
-    starts with unique shingles and meets nobody.
+    starts with unique shingles and meets nobody. Nor can two nodes share more shingles of one class of
+    hashes than either holds.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,12 +222,18 @@ def _rare_shingle_pairs(nodes: DataFrame, texts: DataFrame, width: int, percent:
 
     rows = materialize(nodes.select("node", "shingles", "component").join(texts, "node").mapInArrow(
         run, "node bigint, shingles bigint, component bigint, shingle bigint"), "shingles")
-    times = rows.groupBy("shingle").agg(F.count("*").alias("times"))
+    times = rows.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    common = materialize(rows.join(times, "shingle"), "common-shingles")
+    kinds = common.groupBy("node").agg(F.count("*").alias("common"), F.array(*(
+        F.count_if(F.pmod("shingle", F.lit(CLASSES)) == c).cast("int") for c in range(CLASSES))).alias("kinds"))
+    # Unique shingles come first in the order, so they only move the others back.
     rarest = F.row_number().over(Window.partitionBy("node").orderBy("times", "shingle"))
-    first = rows.join(times, "shingle").withColumn("place", rarest).where(
-        f"times > 1 and 100 * (shingles - place + 1) >= {percent} * shingles").drop("times")
+    first = common.withColumn("place", rarest).join(kinds, "node").withColumn("left", F.expr("common - place")).where(
+        f"100 * (left + 1) >= {percent} * shingles").select("shingle", "node", "shingles", "component", "left", "kinds")
     first = materialize(first, "rare-shingles")
-    other = first.select("shingle", *(F.col(c).alias(f"o_{c}") for c in ("node", "shingles", "component", "place")))
-    enough = f"{100 + percent} * (1 + least(shingles - place, o_shingles - o_place)) >= {percent} * (shingles + o_shingles)"
-    return first.join(other, "shingle").where(f"node > o_node and component <> o_component and {enough}").select(
-        F.col("node").alias("a"), F.col("o_node").alias("b"))
+    other = first.select("shingle", F.struct("node", "shingles", "component", "left", "kinds").alias("o"))
+    least = f"{percent} * (shingles + o.shingles)"
+    enough = f"{100 + percent} * (1 + least(left, o.left)) >= {least}"
+    alike = f"{100 + percent} * aggregate(zip_with(kinds, o.kinds, (x, y) -> least(x, y)), 0, (x, y) -> x + y) >= {least}"
+    return first.join(other, "shingle").where(f"node > o.node and component <> o.component and {enough} and {alike}").select(
+        F.col("node").alias("a"), F.col("o.node").alias("b"))
