@@ -8,7 +8,7 @@ job of :mod:`podium.plans.warehouse`. Matching follows MERGE rules:
 * nothing is deleted;
 * with plain equality a NULL key part never matches, so such rows are inserted on every load;
   ``null_safe=True`` compares NULL equal to NULL instead;
-* several source rows matching one target row is an error, raised before anything is written.
+* several source rows matching one target row is an error, found while the result is written, before it is stored.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from podium.operators.conform import load_time
@@ -27,51 +27,51 @@ class MergeConflict(RuntimeError):
     """Several source rows match the same stored row."""
 
 
-def _semi(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool, how: str) -> DataFrame:
-    """``left`` rows that do (``left_semi``) or do not (``left_anti``) have a key in ``right``."""
-    if not null_safe:
-        return left.join(right.select(*keys), list(keys), how)
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
-    return left.join(r, cond, how)
+class Conflicts:
+    """Watches a merge for stored rows that several source rows match, while its rows are written."""
 
+    def __init__(self) -> None:
+        self._seen: Observation | None = None
 
-def conflicting_keys(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = False
-) -> DataFrame:
-    """Source keys held by more than one source row that also match a stored row."""
-    repeated = source.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
-    return _semi(repeated, target, keys, null_safe, "left_semi")
+    def watch(self, merged: DataFrame, matched: Column, copies: str, keys: Sequence[str]) -> DataFrame:
+        self._seen = Observation()
+        shown = F.when(matched & (F.col(copies) > 1), F.to_json(F.struct(*keys)))
+        return merged.observe(self._seen, F.max(shown).alias("key"))
+
+    def found(self) -> str | None:
+        """One of the keys in conflict, once the merged rows are written; None if there is none."""
+        return self._seen.get["key"] if self._seen else None
 
 
-def check_conflicts(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = False
-) -> None:
-    """Raises :class:`MergeConflict` if a stored row would be matched by several source rows."""
-    found = conflicting_keys(target, source, keys, null_safe).limit(5).collect()
-    if found:
-        shown = ", ".join(str(tuple(r)) for r in found)
-        raise MergeConflict(f"several source rows match one stored row for keys {shown}")
+def _count_copies(source: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Adds how many source rows hold each key; the merge's join reuses this dealing of rows."""
+    return source.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
 
 
 def merge_rows(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = False
+    target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = False,
+    conflicts: Conflicts | None = None,
 ) -> DataFrame:
     """New content of the touched rows: kept, replaced and inserted rows together.
 
     ``target`` must already hold only the touched part of the table (for a table partitioned
     by a key column, the partitions present in ``source``). Columns follow ``target``.
+    ``conflicts`` learns of stored rows matched by several source rows when the result is written.
     """
     columns = target.columns
 
-    def side(df: DataFrame, name: str) -> DataFrame:
-        return df.select(F.struct(*columns).alias(name), *[F.col(k).alias(f"{name}_{k}") for k in keys])
+    def side(df: DataFrame, name: str, *more: str) -> DataFrame:
+        return df.select(F.struct(*columns).alias(name), *[F.col(k).alias(f"{name}_{k}") for k in keys], *more)
 
-    stored, new = side(target, "_stored"), side(source, "_new")
+    stored, new = side(target, "_stored"), side(_count_copies(source, keys, "_copies"), "_new", "_copies")
     pairs = [(stored[f"_stored_{k}"], new[f"_new_{k}"]) for k in keys]
     cond = reduce(lambda a, b: a & b, [a.eqNullSafe(b) if null_safe else a == b for a, b in pairs])
     # A stored key held by k rows meets its new row k times, so it is replaced k times.
-    return stored.join(new, cond, "full_outer").select(F.coalesce("_new", "_stored").alias("_row")).select("_row.*")
+    merged = stored.join(new, cond, "full_outer")
+    if conflicts is not None:
+        matched = F.col("_stored").isNotNull() & F.col("_new").isNotNull()
+        merged = conflicts.watch(merged, matched, "_copies", [f"_new_{k}" for k in keys])
+    return merged.select(F.coalesce("_new", "_stored").alias("_row")).select("_row.*")
 
 
 def merge_columns(
@@ -82,6 +82,7 @@ def merge_columns(
     created_column: str = "created_date",
     updated_column: str = "updated_date",
     now: datetime | None = None,
+    conflicts: Conflicts | None = None,
 ) -> DataFrame:
     """Selective merge: a match updates ``update_columns`` and stamps ``updated_column``.
 
@@ -92,14 +93,16 @@ def merge_columns(
     """
     columns = target.columns
     stamp = load_time(now)
-    src = source.select(
-        *[F.col(c).alias(f"_s_{c}") for c in source.columns], F.lit(True).alias("_s_present")
+    src = _count_copies(source, keys, "copies").select(
+        *[F.col(c).alias(f"_s_{c}") for c in (*source.columns, "copies")], F.lit(True).alias("_s_present")
     )
     tgt = target.withColumn("_t_present", F.lit(True))
     cond = reduce(lambda a, b: a & b, [tgt[k] == src[f"_s_{k}"] for k in keys])
     joined = tgt.join(src, cond, "full_outer")
     in_source = F.col("_s_present").isNotNull()
     in_target = F.col("_t_present").isNotNull()
+    if conflicts is not None:
+        joined = conflicts.watch(joined, in_source & in_target, "_s_copies", [f"_s_{k}" for k in keys])
 
     def pick(c: str) -> Column:
         if c == created_column:

@@ -1,23 +1,21 @@
-"""Stored tables: declarations, and writes that are staged, published and journaled.
-
-A :class:`Warehouse` keeps managed Parquet tables in catalog databases located under one root,
-one database per zone. Every write goes the same way:
-
-1. compute the new content (the whole table, or only the partitions it touches);
-2. save it to a staging table with a fresh name, and note that name in a journal;
-3. publish it: overwrite the whole table, or only the partitions present in the staged rows
-   (dynamic partition overwrite, switched on for that statement only);
-4. record the step as done in the journal, then drop the staging table.
-
-Publishing from a staged copy never reads the table it overwrites, and repeating it gives the
-same table. So a run stopped at any point can be started again with the same ``run_id``: done
-steps are skipped, a staged step is published again, and any other step is recomputed from a
-table that is still as it was. The first load of a table has nothing to protect: it is written
-once, and a restart clears what a stopped one left. This is weaker than a transactional table
-format: one writer at a time, and no atomic commit across the partitions of one publish.
-
-Tables lie in fixed folders under the root, so a session with an empty catalog finds those that
-an earlier session stored.
+"""Stored tables: declarations, and writes that never put stored rows at risk.
+
+A :class:`Warehouse` keeps Parquet tables under one root, one catalog database per zone. There are
+two kinds of writes:
+
+* **Whole tables** (snapshots, first loads, unpartitioned upserts) are written once, to a folder of
+  their own. One small record then names that folder as the table's current version. Until it is
+  there, the table is as before.
+* **Partitions** of a large table are first saved to a staging table, which a journal names, and then
+  replace those of the table (dynamic partition overwrite). If that breaks off, the staged rows are
+  complete, and the next warehouse opened on this root publishes them again before anything else.
+
+So a failed or killed write leaves either the old rows or the new ones, whoever opens the tables next.
+A run called again with its ``run_id`` skips what it has finished. Only one session at a time may
+write under a root; others open it with ``writer=False``.
+
+With ``keep_replaced=True`` the rows that each write replaces are kept too, and :meth:`Warehouse.rewind`
+takes the latest drops back.
 """
 
 from __future__ import annotations
@@ -31,11 +29,11 @@ from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from podium.operators.conform import align, move_column_last
-from podium.operators.upsert import MergeConflict, check_conflicts, merge_columns, merge_rows
+from podium.operators.upsert import Conflicts, MergeConflict, merge_columns, merge_rows
 from podium.session import scoped_conf
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -70,121 +68,146 @@ class TableSpec:
 class Write:
     """One journaled table write.
 
-    ``build`` returns ``(mode, rows)``: ``"full"`` replaces the table, ``"partitions"``
-    replaces the partitions present in ``rows``, ``"create"`` makes a missing table, and
-    ``"append"`` adds rows. ``build`` may raise :class:`MergeConflict`; the table then stays
-    as it was and the step is recorded as failed. A write whose rows do not depend on its own
-    table (``reads_target=False``, a snapshot from raw files) replaces the table directly:
-    repeating it after a stop gives the same table, so it needs no staged copy.
-    ``before_publish`` gets the staged rows just before they are stored, and again if a stopped
-    publish is repeated.
+    ``build`` returns ``(mode, rows)``: ``"full"`` replaces the table or makes it,
+    ``"partitions"`` replaces the partitions present in ``rows``, and ``"reload"`` drops those with
+    their files and appends the rows. If several source rows match one
+    stored row, the table stays as it was and the step is recorded as failed.
     """
 
     step: str
     spec: TableSpec
     build: Callable[[], tuple[str, DataFrame]]
-    reads_target: bool = True
-    before_publish: Callable[[DataFrame], None] | None = None
 
 
 StepHook = Callable[[str, str], None]
 
 
-@dataclass(frozen=True)
-class StepState:
-    """How far a step got: ``creating``, ``staged``, ``published`` or ``failed``."""
+class Records:
+    """Small facts about a warehouse, each a one-row Parquet folder that appears whole or not at all."""
 
-    state: str
-    mode: str | None = None
-    staging: str | None = None
-
-
-class Journal:
-    """Steps done per run, kept as small Parquet files in the warehouse folder.
-
-    Each state of a step has its own folder (``run_id=<run>/step=<step>/state=<state>``), so steps
-    that run concurrently never write to the same place and no state is lost while the next is
-    written.
-    """
-
-    SCHEMA = "mode STRING, staging STRING, at TIMESTAMP, step STRING, state STRING"
-    ORDER = ("creating", "staged", "published", "failed")
+    SCHEMA = ("at TIMESTAMP, run_id STRING, step STRING, state STRING, zone STRING, name STRING, columns STRING, "
+              "partition STRING, version STRING, label STRING")
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def states(self, run_id: str) -> dict[str, StepState]:
-        """The furthest state of each step of a run."""
+    def add(self, kind: str, spec: TableSpec | None = None, **values: str | None) -> None:
+        if spec is not None:
+            values |= {"zone": spec.zone, "name": spec.name, "columns": spec.ddl, "partition": spec.partition}
+        values["at"] = datetime.now(timezone.utc).replace(tzinfo=None)
+        columns = ", ".join(f"CAST(:{c} AS {t}) AS {c}" for c, t in (x.split(" ") for x in self.SCHEMA.split(", ")) if c in values)
+        self.spark.sql(f"SELECT {columns}", args=values).write.parquet(f"{self.path}/{kind}/{uuid.uuid4().hex}")
+
+    def read(self, kind: str) -> list[Row]:
+        """All records of a kind, the oldest first."""
         try:
-            rows = self.spark.read.schema(self.SCHEMA).parquet(f"{self.path}/run_id={run_id}").collect()
+            rows = self.spark.read.schema(self.SCHEMA).parquet(f"{self.path}/{kind}/*").collect()
         except AnalysisException:
-            return {}
-        rows.sort(key=lambda r: self.ORDER.index(r["state"]))
-        return {r["step"]: StepState(r["state"], r["mode"], r["staging"]) for r in rows}
-
-    def record(
-        self, run_id: str, step: str, state: str, mode: str | None = None, staging: str | None = None
-    ) -> None:
-        at = datetime.now(timezone.utc).replace(tzinfo=None)
-        row = self.spark.sql(
-            "SELECT CAST(:mode AS STRING) AS mode, CAST(:staging AS STRING) AS staging, :at AS at",
-            args={"mode": mode, "staging": staging, "at": at},
-        )
-        row.write.mode("overwrite").parquet(f"{self.path}/run_id={run_id}/step={step}/state={state}")
+            return []
+        return sorted(rows, key=lambda row: row["at"])
 
 
 class Warehouse:
-    """Managed Parquet tables in one database per zone, located under ``root``."""
+    """Parquet tables in one database per zone, located under ``root``."""
 
     ZONES = ("processed", "presentation", "staging")
 
-    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, name: str | None = None, writer: bool = True,
+                 keep_replaced: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name or f"wh_{uuid.uuid4().hex[:10]}"
+        self.keep_replaced = keep_replaced
         # A table's folder is named when it is registered; databases only need one of their own.
         for zone in self.ZONES:
             spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {self.database(zone)} "
                 f"LOCATION '{self.root}/_catalog/{self.name}/{zone}'"
             )
-        self.journal = Journal(spark, f"{self.root}/_journal")
+        self.records = Records(spark, f"{self.root}/_records")
+        self._versions: dict[str, Row | None] = {}
+        self._broken: dict[str, tuple[TableSpec, str, str, str]] = {}
         self._local = threading.local()
-        self._adopting = threading.Lock()
+        self._adopting = threading.RLock()
+        if writer:
+            self.finish_broken_writes()
+
+    def finish_broken_writes(self) -> None:
+        """Publishes what earlier runs had staged in full but not published to the end."""
+        steps: dict[tuple, Row] = {}
+        for row in self.records.read("steps"):
+            steps[row["run_id"], row["step"]] = row
+        for row in sorted((r for r in steps.values() if r["state"] == "staged"), key=lambda r: r["at"]):
+            columns = tuple(tuple(c.replace("`", "").split(" ", 1)) for c in row["columns"].split(", "))
+            spec = TableSpec(row["zone"], row["name"], columns, row["partition"])
+            self._publish_staged(spec, row["version"], row["run_id"], row["step"])
 
     # -- naming and reading -------------------------------------------------------------
     def database(self, zone: str) -> str:
         return f"{self.name}_{zone}"
 
     def table_name(self, spec: TableSpec) -> str:
+        """The table's name in SQL; it stands for the current version."""
         return f"{self.database(spec.zone)}.{spec.name}"
 
+    def _version_name(self, spec: TableSpec, version: str) -> str:
+        return f"{self.table_name(spec)}_{version}"
+
+    def _version_folder(self, spec: TableSpec, version: str) -> str:
+        return f"{self.root}/{spec.zone}/{spec.name}/{version}"
+
+    def _current(self, spec: TableSpec) -> Row | None:
+        """The record of the table's current version, if it has one."""
+        name = f"{spec.zone}.{spec.name}"
+        if self._versions.get(name) is None:
+            found = self.records.read(f"tables/{name}")
+            self._versions[name] = found[-1] if found and found[-1]["version"] else None
+        return self._versions[name]
+
     def exists(self, spec: TableSpec) -> bool:
         """Whether the table is stored, by this session or an earlier one."""
         with self._adopting:
-            if self.spark.catalog.tableExists(self.table_name(spec)):
-                return True
-            try:
-                self.spark.read.parquet(self.table_location(spec))
-            except AnalysisException:
+            if (current := self._current(spec)) is None:
                 return False
-            self._register(spec)
-            if spec.partition:
-                self.spark.sql(f"ALTER TABLE {self.table_name(spec)} RECOVER PARTITIONS")
+            if not self.spark.catalog.tableExists(self._version_name(spec, current["version"])):
+                self._register(spec, current["version"])
+                if spec.partition:
+                    self.spark.sql(f"ALTER TABLE {self._version_name(spec, current['version'])} RECOVER PARTITIONS")
+                self._name_version(spec, current["version"])
             return True
 
-    def _register(self, spec: TableSpec) -> None:
-        """Enters the table into the catalog, with its own folder."""
+    def _register(self, spec: TableSpec, version: str) -> str:
+        """Enters a version of the table into the catalog, with its own folder."""
         partitioned = f" PARTITIONED BY ({spec.partition})" if spec.partition else ""
-        name = self.table_name(spec)
+        name = self._version_name(spec, version)
         self.spark.sql(f"CREATE TABLE {name} ({spec.ddl}) USING parquet{partitioned}")
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{self.table_location(spec)}'")
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{self._version_folder(spec, version)}'")
+        return name
+
+    def _name_version(self, spec: TableSpec, version: str) -> None:
+        columns = ", ".join(f"`{c}`" for c in spec.names)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.table_name(spec)} AS SELECT {columns} FROM {self._version_name(spec, version)}")
+
+    def _make_current(self, spec: TableSpec, version: str | None, run_id: str = "", step: str = "") -> None:
+        """Switches the table to another version, or to none; the old one goes unless it is kept."""
+        with self._adopting:
+            old = self._current(spec) if self.exists(spec) else None
+            self.records.add(f"tables/{spec.zone}.{spec.name}", spec, version=version, run_id=run_id, step=step)
+            self._versions.pop(f"{spec.zone}.{spec.name}", None)
+            if version is None:
+                self.spark.sql(f"DROP VIEW IF EXISTS {self.table_name(spec)}")
+            elif self.exists(spec):
+                self._name_version(spec, version)
+            if old and not self.keep_replaced:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._version_name(spec, old['version'])}")
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The stored table in declared column order (partition column back in place)."""
-        self.exists(spec)
-        return self.spark.table(self.table_name(spec)).select(*spec.names)
+        if not self.exists(spec):
+            raise LookupError(f"{spec.zone} table {spec.name} is not stored")
+        return self.spark.table(self._version_name(spec, self._current(spec)["version"])).select(*spec.names)
 
     def name_view(self, spec: TableSpec, view: str) -> None:
         """Names a stored table as a temporary view, for SQL queries of this session."""
@@ -210,9 +233,9 @@ class Warehouse:
         keys = list(keys or spec.keys)
         source = align(source, spec.names, spec.types)
         if not self.exists(spec):
-            return "create", source
-        # The source is read by the statistics pass, maybe the conflict check, and the merge:
-        # keep it after the first read instead of parsing the drop's files again.
+            return "full", source
+        # The source is read to list its partitions and to merge: keep it after the first read
+        # instead of parsing the drop's files again.
         source = self._pin(source)
         p = spec.partition
         partitioned = p is not None and p in keys
@@ -220,9 +243,7 @@ class Warehouse:
             target, mode = self.touched(spec, source), "partitions"
         else:
             target, mode = self.read(spec), "full"
-        # Every key of the source is looked at, in whatever partition it lies.
-        check_conflicts(target, source, keys, null_safe)
-        return mode, merge_rows(target, source, keys, null_safe)
+        return mode, merge_rows(target, source, keys, null_safe, self._watch())
 
     def merge_columns_rows(
         self, spec: TableSpec, source: DataFrame, update_columns: Sequence[str],
@@ -231,9 +252,12 @@ class Warehouse:
         """Content for a selective merge; the typed table is created first if absent."""
         self.create_table(spec)
         target = self.read(spec)
-        keys = list(spec.keys)
-        check_conflicts(target, source, keys)
-        return "full", merge_columns(target, source, keys, update_columns, now=now)
+        return "full", merge_columns(target, source, list(spec.keys), update_columns, now=now, conflicts=self._watch())
+
+    def _watch(self) -> Conflicts:
+        """Counts the conflicts of the current thread's merge while its rows are written."""
+        self._local.conflicts = Conflicts()
+        return self._local.conflicts
 
     def _pin(self, df: DataFrame) -> DataFrame:
         """Persists ``df`` until the current thread's write has staged its rows."""
@@ -249,97 +273,149 @@ class Warehouse:
         self._local.pinned = []
 
     # -- publishing -------------------------------------------------------------------------
-    def publish(self, spec: TableSpec, mode: str, rows: DataFrame) -> None:
-        """Stores ``rows`` (already complete) into the table according to ``mode``."""
-        name = self.table_name(spec)
+    def _ordered(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         ordered = rows.select(*spec.names)
         if spec.partition:
             ordered = move_column_last(ordered, spec.partition)
             # One task per partition value, so a partition gets a file rather than one file
             # from every task; adaptive execution still splits a partition that is too large.
             ordered = ordered.hint("rebalance", spec.partition)
-        if mode in ("create", "full") or not self.exists(spec):
-            self.drop_table(spec)
-            self._register(spec)
-            ordered.write.insertInto(name)
-        elif mode == "partitions":
-            if self.spark.conf.get(OVERWRITE_MODE, "static").lower() == "dynamic":
+        return ordered
+
+    def _write_version(self, spec: TableSpec, rows: DataFrame) -> str:
+        version = uuid.uuid4().hex[:12]
+        self._ordered(spec, rows).write.insertInto(self._register(spec, version))
+        return version
+
+    def _replace_partitions(self, spec: TableSpec, rows: DataFrame) -> None:
+        self.exists(spec)
+        name = self._version_name(spec, self._current(spec)["version"])
+        ordered = self._ordered(spec, rows)
+        if self.spark.conf.get(OVERWRITE_MODE, "static").lower() == "dynamic":
+            ordered.write.insertInto(name, overwrite=True)
+        else:
+            with scoped_conf(self.spark, {OVERWRITE_MODE: "dynamic"}):
                 ordered.write.insertInto(name, overwrite=True)
-            else:
-                with scoped_conf(self.spark, {OVERWRITE_MODE: "dynamic"}):
-                    ordered.write.insertInto(name, overwrite=True)
-        elif mode == "append":
-            ordered.write.insertInto(name)
+
+    def _staged(self, spec: TableSpec, staging: str) -> DataFrame:
+        return self.spark.read.schema(spec.ddl).parquet(self._version_folder(TableSpec("staging", "rows", ()), staging))
+
+    def _publish_staged(self, spec: TableSpec, staging: str, run_id: str, step: str, append: bool = False) -> None:
+        name, rows = f"{spec.zone}.{spec.name}", self._staged(spec, staging)
+        self._broken[name] = (spec, staging, run_id, step)
+        if append:
+            self.drop_partitions(spec, [row[0] for row in rows.select(spec.partition).distinct().collect()])
+            self._ordered(spec, rows).write.insertInto(self._version_name(spec, self._current(spec)["version"]))
         else:
-            raise ValueError(f"unknown write mode {mode!r}")
+            self._replace_partitions(spec, rows)
+        self.records.add("steps", run_id=run_id, step=step, state="published")
+        del self._broken[name]
+
+    def steps_done(self, run_id: str) -> dict[str, str]:
+        """The latest state of each step of a run."""
+        return {row["step"]: row["state"] for row in self.records.read("steps") if row["run_id"] == run_id}
 
     def commit(
         self, write: Write, run_id: str | None = None, on_step: StepHook | None = None,
-        done: dict[str, str] | None = None,
+        done: dict[str, str] | None = None, label: str | None = None,
     ) -> str:
-        """Runs one write through staging and the journal; returns ``ok``, ``failed`` or ``skipped``."""
+        """Runs one write; returns ``ok``, ``failed`` or ``skipped``. ``label`` names its drop."""
         run_id = run_id or uuid.uuid4().hex[:12]
-        last = (done if done is not None else self.journal.states(run_id)).get(write.step)
-        if last and last.state in ("published", "failed"):
+        notify = on_step or (lambda step, phase: None)
+        spec, step = write.spec, write.step
+        if broken := self._broken.get(f"{spec.zone}.{spec.name}"):
+            self._publish_staged(*broken)
+            done = None
+        if (done if done is not None else self.steps_done(run_id)).get(step) in ("published", "failed"):
+            return "skipped"
+        if (current := self._current(spec)) and (current["run_id"], current["step"]) == (run_id, step):
             return "skipped"
-        if last and last.state == "creating":
-            self.drop_table(write.spec)
-        if last and last.state == "staged":
-            mode, staging = last.mode, last.staging
-        else:
-            staging = None
-            try:
-                mode, rows = write.build()
-                if mode == "create":
-                    self.journal.record(run_id, write.step, "creating")
-                elif write.reads_target or mode != "full":
-                    staging = f"s_{run_id}_{write.step}_{uuid.uuid4().hex[:8]}"
-                    self._stage(write.spec, staging, rows)
-                    self.journal.record(run_id, write.step, "staged", mode, staging)
-            except MergeConflict:
-                self._release()
-                self.journal.record(run_id, write.step, "failed")
-                if on_step:
-                    on_step(write.step, "failed")
-                return "failed"
-            except BaseException:
-                self._release()
-                raise
-        if staging is not None:
-            self._release()
-            rows = self.spark.read.schema(write.spec.ddl).parquet(f"{self.root}/staging/{staging}")
-        if on_step:
-            on_step(write.step, "staged")
-        if write.before_publish is not None and mode != "create":
-            write.before_publish(rows)
         try:
-            self.publish(write.spec, mode, rows)
+            mode, rows = write.build()
+            whole = mode == "full" or not self.exists(spec)
+            target = spec if whole else TableSpec("staging", "rows", spec.columns)
+            version = self._write_version(target, rows)
+            self._check_conflicts(target, version)
+        except MergeConflict:
+            self.records.add("steps", run_id=run_id, step=step, state="failed")
+            notify(step, "failed")
+            return "failed"
         finally:
             self._release()
-        if on_step:
-            on_step(write.step, "published")
-        self.journal.record(run_id, write.step, "published")
-        if staging is not None:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.database('staging')}.{staging}")
+        if not whole:
+            self.records.add("steps", spec, run_id=run_id, step=step, state="staged", version=version)
+        notify(step, "staged")
+        if self.keep_replaced:
+            self._keep(spec, None if whole else self._staged(spec, version), run_id, label)
+        if whole:
+            self._make_current(spec, version, run_id, step)
+        else:
+            self._publish_staged(spec, version, run_id, step, append=mode == "reload")
+        notify(step, "published")
+        if not whole:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._version_name(target, version)}")
         return "ok"
 
-    def _stage(self, spec: TableSpec, staging: str, rows: DataFrame) -> None:
-        table = TableSpec("staging", staging, spec.columns)
-        self._register(table)
-        rows.select(*spec.names).write.insertInto(self.table_name(table))
+    def _check_conflicts(self, target: TableSpec, version: str) -> None:
+        """Takes written rows back if the merge that gave them met a conflict."""
+        conflicts = getattr(self._local, "conflicts", None)
+        self._local.conflicts = None
+        if conflicts is not None and (shown := conflicts.found()):
+            self.spark.sql(f"DROP TABLE {self._version_name(target, version)}")
+            raise MergeConflict(f"several source rows match one stored row, among them {shown}")
+
+    # -- taking drops back ---------------------------------------------------------------------
+    def _keep(self, spec: TableSpec, staged: DataFrame | None, run_id: str, label: str | None) -> None:
+        """Keeps what a write is about to replace: the table's version, or the rows of its partitions."""
+        if staged is None:
+            current = self._current(spec)
+            self.records.add("replaced", spec, run_id=run_id, label=label, state="full", version=current and current["version"])
+            return
+        version = uuid.uuid4().hex[:12]
+        folder = f"{self.root}/_replaced/{version}"
+        staged.select(spec.partition).distinct().write.parquet(f"{folder}/partitions")
+        self.touched(spec, staged).write.parquet(f"{folder}/rows")
+        self.records.add("replaced", spec, run_id=run_id, label=label, state="partitions", version=version)
+
+    def stored_drops(self) -> list[str]:
+        """Labels of the drops whose writes can be taken back, in the order they were loaded."""
+        undone = {row["run_id"] for row in self.records.read("undone")}
+        return list(dict.fromkeys(
+            row["label"] for row in self.records.read("replaced") if row["label"] and row["run_id"] not in undone))
+
+    def rewind(self, specs: Iterable[TableSpec], label: str) -> list[str]:
+        """Takes back the first drop with this label or a later one and all since; returns their labels.
+
+        Rows are put back in reverse order. A rewind that breaks off can be called again.
+        """
+        specs = {(spec.zone, spec.name): spec for spec in specs}
+        undone = {row["run_id"] for row in self.records.read("undone")}
+        kept = [row for row in self.records.read("replaced") if row["run_id"] not in undone]
+        first = next((i for i, row in enumerate(kept) if row["label"] and row["label"] >= label), len(kept))
+        for row in reversed(kept[first:]):
+            spec = specs[row["zone"], row["name"]]
+            if row["state"] == "full":
+                self._make_current(spec, row["version"])
+                continue
+            folder = f"{self.root}/_replaced/{row['version']}"
+            rows = self.spark.read.schema(spec.ddl).parquet(f"{folder}/rows")
+            new = self.spark.read.parquet(f"{folder}/partitions").exceptAll(rows.select(spec.partition).distinct())
+            self.drop_partitions(spec, [value[0] for value in new.collect()])
+            self._replace_partitions(spec, rows)
+        for run_id in dict.fromkeys(row["run_id"] for row in kept[first:]):
+            self.records.add("undone", run_id=run_id)
+        return list(dict.fromkeys(row["label"] for row in kept[first:]))
 
     # -- table maintenance ------------------------------------------------------------------
     def create_table(self, spec: TableSpec) -> None:
         """Empty typed table; nothing happens if it exists."""
         if not self.exists(spec):
-            self._register(spec)
+            self._make_current(spec, self._write_version(spec, self.spark.createDataFrame([], spec.ddl)))
 
     def drop_table(self, spec: TableSpec) -> None:
-        """Removes a managed table and its files, so that the next load rebuilds it."""
-        if not self.spark.catalog.tableExists(self.table_name(spec)):
-            # Takes along what a stopped load left in the table's folder.
-            self._register(spec)
-        self.spark.sql(f"DROP TABLE {self.table_name(spec)}")
+        """Removes a table and its files, so that the next load rebuilds it."""
+        if self.exists(spec):
+            self._make_current(spec, None)
 
     def drop_partitions(self, spec: TableSpec, values: Iterable) -> None:
         """Removes the named partitions with their files; missing ones are ignored."""
@@ -350,16 +426,17 @@ class Warehouse:
             clauses.append(f"PARTITION ({p} = {literal})")
         if clauses and self.exists(spec):
             self.spark.sql(
-                f"ALTER TABLE {self.table_name(spec)} DROP IF EXISTS {', '.join(clauses)}"
+                f"ALTER TABLE {self._version_name(spec, self._current(spec)['version'])} DROP IF EXISTS {', '.join(clauses)}"
             )
 
     def table_location(self, spec: TableSpec) -> str:
         """Folder of a stored table, for readers that go by path."""
-        return f"{self.root}/{spec.zone}/{spec.name}"
+        current = self._current(spec)
+        return self._version_folder(spec, current["version"] if current else "none")
 
     def copy_from(self, other: "Warehouse", spec: TableSpec) -> None:
         """Stores another warehouse's table here, as it is now."""
-        self.publish(spec, "create", other.read(spec))
+        self._make_current(spec, self._write_version(spec, other.read(spec)))
 
     def row_count(self, spec: TableSpec) -> int:
         return self.read(spec).count() if self.exists(spec) else 0
@@ -367,7 +444,7 @@ class Warehouse:
 
 def run_levels(
     wh: Warehouse, levels: Sequence[Sequence[Write]], run_id: str | None = None,
-    on_step: StepHook | None = None, workers: int = 8,
+    on_step: StepHook | None = None, workers: int = 8, label: str | None = None,
 ) -> dict[str, str]:
     """Runs writes level by level; the writes of one level are independent and run concurrently.
 
@@ -376,11 +453,11 @@ def run_levels(
     level; a restart with the same ``run_id`` finishes it.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
-    done = wh.journal.states(run_id)
+    done = wh.steps_done(run_id)
     outcomes: dict[str, str] = {}
     with scoped_conf(wh.spark, RUN_SETTINGS), ThreadPoolExecutor(max_workers=workers) as pool:
         for level in levels:
-            futures = {w.spec.name: pool.submit(wh.commit, w, run_id, on_step, done) for w in level}
+            futures = {w.spec.name: pool.submit(wh.commit, w, run_id, on_step, done, label) for w in level}
             errors = []
             for name, future in futures.items():
                 try:

@@ -26,6 +26,14 @@ from podium.sources.drops import DropZone
 
 log = logging.getLogger(__name__)
 
+#: Later than any drop.
+LAST_DATE = "9999-12-31"
+
+
+class BrokenOff(RuntimeError):
+    """A run that was stopped on purpose."""
+
+
 def drop_races(spark: SparkSession, zone: DropZone, file_date: str) -> list:
     """Race ids the drop's results deliver: the partitions that presentation jobs read."""
     races = zone.read(spark, T.RESULTS_RAW, file_date).select("raceId").distinct()
@@ -60,7 +68,7 @@ def process_drop(
     shared = P.SeasonRows(wh, file_date, races)
     levels = drop_writes(spark, wh, zone, file_date, data_source, now, races, shared)
     try:
-        return run_levels(wh, levels, run_id or uuid.uuid4().hex[:12], on_step)
+        return run_levels(wh, levels, run_id or uuid.uuid4().hex[:12], on_step, label=file_date)
     finally:
         shared.release()
 
@@ -99,6 +107,75 @@ def process_drops(
     return stored_counts(spark, wh).withColumn("drops", F.lit(len(file_dates)).cast("int"))
 
 
+def _replayed(
+    spark: SparkSession, wh: Warehouse, zone: DropZone, since: str, drops: Callable[[list[str]], list[str]],
+    data_source: str, now: datetime | None,
+) -> DataFrame:
+    """Takes back all drops from ``since`` on and processes ``drops`` of them; row counts before and after."""
+    before = {spec.name: wh.row_count(spec) for spec in T.ALL_TABLES}
+    for file_date in sorted(drops(wh.rewind(T.ALL_TABLES, since))):
+        process_drop(spark, wh, zone, file_date, data_source, now)
+    rows = [(spec.name, before[spec.name], wh.row_count(spec)) for spec in T.ALL_TABLES]
+    return spark.createDataFrame(rows, "table_name STRING, rows_before BIGINT, rows_after BIGINT")
+
+
+def withdraw_drop(
+    spark: SparkSession, wh: Warehouse, zone: DropZone, file_date: str, data_source: str = "", now: datetime | None = None,
+) -> DataFrame:
+    """Takes one faulty drop back, as if it had never been loaded; each table's rows before and after.
+
+    The drop and all later ones are taken back, then the later ones are processed again. So the work
+    depends on how many drops came after, not on the size of the tables. ``wh`` must have kept what
+    its drops replaced. A drop that is not stored (any more) changes nothing.
+    """
+    stored = file_date in wh.stored_drops()
+    since = file_date if stored else LAST_DATE
+    return _replayed(spark, wh, zone, since, lambda taken: [d for d in taken if d != file_date], data_source, now)
+
+
+def load_missed_drop(
+    spark: SparkSession, wh: Warehouse, zone: DropZone, file_date: str, data_source: str = "", now: datetime | None = None,
+) -> DataFrame:
+    """Loads a drop that arrives after newer ones in its proper place; each table's rows before and after.
+
+    Newer drops are taken back first and processed again on top, so that none of their values is lost
+    to an older one. A drop that is stored already changes nothing.
+    """
+    if file_date in wh.stored_drops():
+        return _replayed(spark, wh, zone, LAST_DATE, lambda taken: taken, data_source, now)
+    return _replayed(spark, wh, zone, file_date, lambda taken: [file_date, *taken], data_source, now)
+
+
+def recovery_report(
+    spark: SparkSession, zone: DropZone, file_date: str, before: Warehouse, complete: Warehouse,
+    copy: Callable[[Warehouse], Warehouse], data_source: str = "",
+) -> DataFrame:
+    """Breaks off a drop while it writes each table in turn, opens the tables anew and checks them all.
+
+    ``before`` holds the tables before the drop and ``complete`` after it; ``copy`` gives a warehouse
+    of its own with another's tables. One row per table: its rows before and after the drop, and
+    whether every table was found as one of the two.
+    """
+    states = [{spec.name: _content(wh, spec) for spec in T.ALL_TABLES if wh.exists(spec)} for wh in (before, complete)]
+    rows = []
+    for number, broken in enumerate(T.ALL_TABLES):
+        def halt(step: str, phase: str, broken=broken, phase_wanted=("staged", "published")[number % 2]) -> None:
+            if (step, phase) == (broken.name, phase_wanted):
+                raise BrokenOff(f"{step} {phase}")
+
+        halted = copy(before)
+        try:
+            process_drop(spark, halted, zone, file_date, data_source, on_step=halt)
+        except BrokenOff as stop:
+            log.info("broke off: %s", stop)
+        opened = Warehouse(spark.newSession(), halted.root)
+        whole = all(
+            any(_same_rows(_content(opened, spec), state.get(spec.name)) for state in states) if opened.exists(spec)
+            else spec.name not in states[0] for spec in T.ALL_TABLES)
+        rows.append((broken.name, before.row_count(broken), complete.row_count(broken), whole))
+    return spark.createDataFrame(rows, "table_name STRING, rows_before BIGINT, rows_complete BIGINT, whole BOOLEAN")
+
+
 def drop_outcomes(
     spark: SparkSession, wh: Warehouse, zone: DropZone, file_dates: list[str], data_source: str = "",
 ) -> DataFrame:
@@ -165,11 +242,14 @@ def replay_drop(
     )
 
 
+def _same_rows(a: DataFrame, b: DataFrame | None) -> bool:
+    return b is not None and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
 def compare_warehouses(spark: SparkSession, wh: Warehouse, other: Warehouse) -> DataFrame:
     """Per table: row count of ``wh`` and whether its rows equal ``other``'s, audit columns aside."""
     rows = []
     for spec in T.ALL_TABLES:
         a, b = _content(wh, spec), _content(other, spec)
-        same = a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-        rows.append((spec.name, a.count(), same))
+        rows.append((spec.name, a.count(), _same_rows(a, b)))
     return spark.createDataFrame(rows, "table_name STRING, stored_rows BIGINT, matches_clean_run BOOLEAN")

@@ -114,7 +114,7 @@ def load_write(
             return wh.upsert_rows(spec, rows, null_safe=null_safe)
         return "full", rows
 
-    return Write(spec.name, spec, build, reads_target=bool(spec.keys))
+    return Write(spec.name, spec, build)
 
 
 def ingest(
@@ -154,7 +154,7 @@ def replace_result_partitions(
     """
     def build():
         rows = conform_results(zone.read(spark, T.RESULTS_RAW, file_date), data_source, file_date, now)
-        return ("partitions" if wh.exists(T.RESULTS) else "create"), rows
+        return "partitions", rows
 
     with scoped_conf(spark, UTC):
         return wh.commit(Write("results_replace", T.RESULTS, build), run_id)
@@ -164,14 +164,12 @@ def drop_and_append_results(
     spark: SparkSession, wh: Warehouse, zone: DropZone, file_date: str, data_source: str = "",
     now: datetime | None = None, run_id: str | None = None,
 ) -> str:
-    """Repeatable reload: drops the stored partitions of the drop's races, then appends its rows."""
-    def build():
-        rows = conform_results(zone.read(spark, T.RESULTS_RAW, file_date), data_source, file_date, now)
-        return ("append" if wh.exists(T.RESULTS) else "create"), rows
+    """Repeatable reload: drops the stored partitions of the drop's races, then appends its rows.
 
-    def drop_races(rows: DataFrame) -> None:
-        wh.drop_partitions(T.RESULTS, [r[0] for r in rows.select("race_id").distinct().collect()])
+    The partitions go only when the new rows are staged; a reload that breaks off is finished on opening.
+    """
+    def build():
+        return "reload", conform_results(zone.read(spark, T.RESULTS_RAW, file_date), data_source, file_date, now)
 
-    # The partitions go only when the new rows are staged, and again if a stopped append is repeated.
     with scoped_conf(spark, UTC):
-        return wh.commit(Write("results_append", T.RESULTS, build, before_publish=drop_races), run_id)
+        return wh.commit(Write("results_append", T.RESULTS, build), run_id)

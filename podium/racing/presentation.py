@@ -150,7 +150,7 @@ def season_refresh_write(wh: Warehouse, spec: TableSpec, keys: list[str], file_d
     """Recomputes the touched seasons whole and replaces their partitions (no stale rows)."""
     def build():
         rows = standings(touched_season_rows(wh.read(T.RACE_RESULTS), file_date), keys)
-        return ("partitions" if wh.exists(spec) else "create"), rows
+        return "partitions", rows
 
     return Write(spec.name, spec, build)
 

@@ -1,10 +1,9 @@
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from podium.operators.conform import keep_first
-from podium.operators.upsert import MergeConflict, check_conflicts, final_state, merge_columns, merge_rows
+from podium.operators.upsert import Conflicts, final_state, merge_columns, merge_rows
 
 SCHEMA = "k INT, p INT, v STRING"
 
@@ -35,13 +34,17 @@ def test_duplicate_stored_keys_are_each_replaced(spark):
     assert rows(merge_rows(target, source, ["k", "p"])) == [(1, 1, "z"), (1, 1, "z")]
 
 
-def test_repeated_source_key_matching_a_stored_row_is_rejected(spark):
-    target = spark.createDataFrame([(1, 1, "a")], SCHEMA)
-    repeated_new = spark.createDataFrame([(2, 1, "x"), (2, 1, "x")], SCHEMA)
-    check_conflicts(target, repeated_new, ["k", "p"])
-    repeated_stored = spark.createDataFrame([(1, 1, "x"), (1, 1, "y")], SCHEMA)
-    with pytest.raises(MergeConflict):
-        check_conflicts(target, repeated_stored, ["k", "p"])
+def test_repeated_source_key_matching_a_stored_row_is_noticed(spark):
+    target = spark.createDataFrame([(1, 1, "a"), (None, 1, "b")], SCHEMA)
+    repeated_new = [(2, 1, "x"), (2, 1, "x"), (None, 1, "x"), (None, 1, "y")]
+    repeated_stored = [(1, 1, "x"), (1, 1, "y")]
+    for source, null_safe, conflict in ((repeated_new, False, False), (repeated_stored, False, True), (repeated_new, True, True)):
+        conflicts = Conflicts()
+        merge_rows(target, spark.createDataFrame(source, SCHEMA), ["k", "p"], null_safe, conflicts).collect()
+        assert (conflicts.found() is not None) == conflict
+    conflicts = Conflicts()
+    merge_columns(target, spark.createDataFrame(repeated_stored, SCHEMA), ["k", "p"], ["v"], conflicts=conflicts).collect()
+    assert conflicts.found()
 
 
 def test_selective_merge_updates_listed_columns_and_stamps(spark):

@@ -83,18 +83,79 @@ def test_a_stopped_load_is_finished_by_a_new_catalog(spark, scratch, stored, sto
 
     with pytest.raises(InterruptedError):
         wh.commit(write(wh), "run", halt)
+    # Rows staged in full are published on opening; a first load that was not finished runs again.
     later = Warehouse(spark, scratch)
-    assert later.commit(write(later), "run") == "ok"
+    assert later.commit(write(later), "run") == ("ok" if not stored and stop == "staged" else "skipped")
     assert later.commit(write(later), "run") == "skipped"
     expected = sorted(stored[:1] + rows, key=str)
     assert sorted((tuple(r) for r in later.read(SPEC).collect()), key=str) == expected
 
 
-def test_leftovers_of_a_killed_write_are_cleared(spark, scratch):
+def test_leftovers_of_a_killed_first_load_are_not_read(spark, scratch):
     wh = Warehouse(spark, scratch)
     # Made up for the test: files of a first load that died before it was done.
-    spark.createDataFrame([(9, 9, 9, 9)], SCHEMA).write.partitionBy("race_id").parquet(wh.table_location(SPEC))
-    wh.journal.record("run", "load", "creating")
-    write = Write("load", SPEC, lambda: wh.upsert_rows(SPEC, spark.createDataFrame([(1, 7, 1, 90000)], SCHEMA)))
-    assert wh.commit(write, "run") == "ok"
-    assert [tuple(r) for r in wh.read(SPEC).collect()] == [(1, 7, 1, 90000)]
+    spark.createDataFrame([(9, 9, 9, 9)], SCHEMA).write.partitionBy("race_id").parquet(f"{scratch}/processed/laps/dead")
+    assert not Warehouse(spark, scratch).exists(SPEC)
+    upsert(wh, [(1, 7, 1, 90000)], "load")
+    assert [tuple(r) for r in Warehouse(spark, scratch).read(SPEC).collect()] == [(1, 7, 1, 90000)]
+
+
+SNAPSHOT = TableSpec("processed", "places", (("id", "INT"), ("name", "STRING")))
+
+
+def test_a_failed_reload_keeps_the_stored_rows(spark, scratch):
+    wh = Warehouse(spark, scratch)
+
+    def reload(rows):
+        return wh.commit(Write("places", SNAPSHOT, lambda: ("full", rows)))
+
+    reload(spark.range(5).selectExpr("cast(id as int) id", "'old' name"))
+    with pytest.raises(Exception, match="bad row"):
+        reload(spark.range(5).selectExpr("cast(id as int) id", "if(id = 3, raise_error('bad row'), 'new') name"))
+    for opened in (wh, Warehouse(spark, scratch)):
+        assert sorted(r.name for r in opened.read(SNAPSHOT).collect()) == ["old"] * 5
+    reload(spark.range(2).selectExpr("cast(id as int) id", "'new' name"))
+    assert wh.read(SNAPSHOT).count() == 2
+    assert spark.sql(f"SELECT name FROM {wh.table_name(SNAPSHOT)}").distinct().collect()[0].name == "new"
+
+
+def test_a_write_killed_while_publishing_is_whole_for_the_next_run(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    upsert(wh, [(1, 7, lap, 90000) for lap in range(5)] + [(2, 7, 1, 95000)], "first")
+
+    def die(spec, rows):
+        # Made up for the test: the old partition is gone and the new one not yet there.
+        wh.drop_partitions(spec, [1])
+        raise InterruptedError
+
+    monkeypatch.setattr(wh, "_replace_partitions", die)
+    with pytest.raises(InterruptedError):
+        upsert(wh, [(1, 7, 0, 80000), (1, 8, 0, 81000)], "second")
+    monkeypatch.undo()
+    expected = [(1, 7, 0, 80000), *((1, 7, lap, 90000) for lap in range(1, 5)), (1, 8, 0, 81000), (2, 7, 1, 95000)]
+    assert sorted(tuple(r) for r in Warehouse(spark, scratch).read(SPEC).collect()) == expected
+    upsert(wh, [(3, 1, 1, 1)], "third")  # the same session goes on, too
+    assert sorted(tuple(r) for r in wh.read(SPEC).collect()) == [*expected, (3, 1, 1, 1)]
+
+
+def test_rewinding_puts_back_what_each_drop_replaced(spark, scratch):
+    wh = Warehouse(spark, scratch, keep_replaced=True)
+
+    def load(label, laps, places):
+        run_levels(wh, [[
+            Write("laps", SPEC, lambda: wh.upsert_rows(SPEC, spark.createDataFrame(laps, SCHEMA))),
+            Write("places", SNAPSHOT, lambda: ("full", spark.createDataFrame(places, SNAPSHOT.ddl)))]], label=label)
+
+    def stored():
+        return [sorted((tuple(r) for r in wh.read(spec).collect()), key=str) for spec in (SPEC, SNAPSHOT)]
+
+    load("a", [(1, 7, 1, 1), (2, 7, 1, 1)], [(1, "a")])
+    first = stored()
+    load("b", [(1, 7, 1, 2), (None, 7, 1, 2), (3, 7, 1, 2)], [(1, "b"), (2, "b")])
+    load("c", [(3, 7, 1, 3), (2, 8, 1, 3)], [(3, "c")])
+    assert wh.stored_drops() == ["a", "b", "c"]
+    assert wh.rewind([SPEC, SNAPSHOT], "b") == ["b", "c"]
+    assert stored() == first and wh.stored_drops() == ["a"]
+    assert wh.rewind([SPEC, SNAPSHOT], "b") == []
+    assert wh.rewind([SPEC, SNAPSHOT], "a") == ["a"]
+    assert not wh.exists(SPEC) and not wh.exists(SNAPSHOT)
