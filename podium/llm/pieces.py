@@ -16,6 +16,7 @@ import pyarrow as pa
 from podium.llm.arrowtext import span_hashes, text_blocks
 
 MAX_PIECES = 1_500_000
+MAX_PIECE_BYTES = 64 << 20
 _SLOTS = 1 << 22
 
 # Classes of bytes. Pieces are cut between letters, digits, other signs and white space, but never
@@ -63,6 +64,8 @@ class ColumnEncoder:
         self.places = np.zeros(_SLOTS, np.int32)
         self.starts = np.zeros(1, np.int64)
         self.pool = np.zeros(0, np.uint32)
+        self.text_starts = np.zeros(1, np.int64)
+        self.text = np.zeros(0, np.uint8)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows end to end and the n + 1 offsets between rows. NULL has no ids."""
@@ -84,13 +87,26 @@ class ColumnEncoder:
         ends = np.append(starts[1:], len(data))
         # Hash 0 marks a free slot of the table.
         places = self._places(np.maximum(span_hashes(data, starts, ends), np.uint64(1)), raw, starts, ends)
+        if not self._same_bytes(places, data, starts):
+            return self._whole(raw, offsets)
         sizes = self.starts[places + 1] - self.starts[places]
         upto = np.concatenate([[0], np.cumsum(sizes)])
         take = np.repeat(self.starts[places] - upto[:-1], sizes) + np.arange(upto[-1])
         return self.pool[take], np.diff(upto[np.searchsorted(starts, offsets)])
 
+    def _same_bytes(self, places: np.ndarray, data: np.ndarray, starts: np.ndarray) -> bool:
+        """Whether every piece has the bytes of the known one that its hash led to."""
+        sizes = np.diff(starts, append=len(data))
+        known = self.text_starts[places]
+        if not np.array_equal(self.text_starts[places + 1] - known, sizes):
+            return False
+        return np.array_equal(self.text[np.repeat(known - starts, sizes) + np.arange(len(data))], data)
+
     def _whole(self, raw: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Texts that spell out an added token, which may span pieces, go to the library as they are."""
+        """Ids of a block whose texts go to the library as they are.
+
+        That is so if one spells out an added token, which may span pieces, or if two pieces share a hash.
+        """
         texts = [raw[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         found = [np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, np.uint32) for t in texts]
         return np.concatenate(found), np.array([len(ids) for ids in found])
@@ -100,7 +116,7 @@ class ColumnEncoder:
         found = self._look_up(keys)
         if (new := np.flatnonzero(found < 0)).size:
             _, first = np.unique(keys[new], return_index=True)
-            if len(self.starts) + len(first) > MAX_PIECES:
+            if len(self.starts) + len(first) > MAX_PIECES or len(self.text) > MAX_PIECE_BYTES:
                 self._forget()
                 new = np.arange(len(keys))
                 _, first = np.unique(keys, return_index=True)
@@ -126,6 +142,9 @@ class ColumnEncoder:
         places = np.arange(len(keys)) + len(self.starts) - 1
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
         self.pool = np.concatenate([self.pool, ids])
+        texts = [pieces[i].encode() for i in order]
+        self.text_starts = np.append(self.text_starts, self.text_starts[-1] + np.cumsum([len(text) for text in texts]))
+        self.text = np.append(self.text, np.frombuffer(b"".join(texts), np.uint8))
         left, slot = np.arange(len(keys)), (keys & np.uint64(_SLOTS - 1)).astype(np.int64)
         while left.size:
             free = self.slots[slot] == 0

@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from podium.llm.arrowtext import span_hashes
 from podium.llm.packing import pack_documents, pack_tiers
 from podium.llm.pieces import ColumnEncoder
 from podium.llm.tokenfiles import read_token_files, write_token_files
@@ -31,6 +32,24 @@ def test_columns_are_encoded_as_the_library_encodes_each_text(name):
             assert ids[a:b].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_that_share_a_hash_keep_their_own_ids(name):
+    # Made up for the test: this sequence and its opposite have equal sums in every polynomial hash of 64 bits.
+    ups = [i.bit_count() % 2 for i in range(2048)]
+    texts = ["".join("ab"[up] for up in ups), "".join("ba"[up] for up in ups)]
+    hashes = [int(span_hashes(np.frombuffer(t.encode(), np.uint8), np.array([0]), np.array([len(t)]))[0]) for t in texts]
+    assert hashes[0] == hashes[1]
+    for together in (texts, texts[:1], texts[1:]):
+        encoder = ColumnEncoder(vocabulary(name))
+        for _ in range(2):
+            ids, offsets = encoder.encode(pa.array(together))
+            for text, a, b in zip(together, offsets[:-1], offsets[1:], strict=True):
+                assert ids[a:b].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    encoder = ColumnEncoder(vocabulary(name))
+    found = [encoder.encode(pa.array([text]))[0].tolist() for text in texts]
+    assert found == [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_token_files_give_back_every_document_in_order(spark, scratch):
     rows = [(i * 3 % 26, text, "extra") for i, text in enumerate(ODD)] + [(None, "no key", "extra")]
     docs = spark.createDataFrame(rows, "doc_id int, text string, start string")
