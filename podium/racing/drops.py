@@ -156,7 +156,7 @@ def recovery_report(
     of its own with another's tables. One row per table: its rows before and after the drop, and
     whether every table was found as one of the two.
     """
-    states = [{spec.name: _content(wh, spec) for spec in T.ALL_TABLES if wh.exists(spec)} for wh in (before, complete)]
+    states = [{spec.name: _digest(wh, spec) for spec in T.ALL_TABLES} for wh in (before, complete)]
     rows = []
     for number, broken in enumerate(T.ALL_TABLES):
         def halt(step: str, phase: str, broken=broken, phase_wanted=("staged", "published")[number % 2]) -> None:
@@ -168,10 +168,8 @@ def recovery_report(
             process_drop(spark, halted, zone, file_date, data_source, on_step=halt)
         except BrokenOff as stop:
             log.info("broke off: %s", stop)
-        opened = Warehouse(spark.newSession(), halted.root)
-        whole = all(
-            any(_same_rows(_content(opened, spec), state.get(spec.name)) for state in states) if opened.exists(spec)
-            else spec.name not in states[0] for spec in T.ALL_TABLES)
+        opened = Warehouse(spark, halted.root)
+        whole = all(_digest(opened, spec) in [state[spec.name] for state in states] for spec in T.ALL_TABLES)
         rows.append((broken.name, before.row_count(broken), complete.row_count(broken), whole))
     return spark.createDataFrame(rows, "table_name STRING, rows_before BIGINT, rows_complete BIGINT, whole BOOLEAN")
 
@@ -242,6 +240,16 @@ def replay_drop(
     )
 
 
+def _digest(wh: Warehouse, spec) -> tuple | None:
+    """Tells the contents of a table from others, whatever their order: row count and a sum of hashes."""
+    if not wh.exists(spec):
+        return None
+    rows = _content(wh, spec)
+    # NULLs leave a hash as it is, so their places are hashed too.
+    hashed = F.xxhash64(*rows.columns, *(F.col(c).isNull() for c in rows.columns)).cast("decimal(38,0)")
+    return tuple(rows.agg(F.count(F.lit(1)), F.sum(hashed)).first())
+
+
 def _same_rows(a: DataFrame, b: DataFrame | None) -> bool:
     return b is not None and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 

@@ -219,6 +219,10 @@ def teammate_components(spark: SparkSession, folder: str) -> DataFrame:
     return G.teammate_components(_season_results(spark, folder))
 
 
+def driver_and_car_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return R.driver_and_car_ratings(_season_results(spark, folder))
+
+
 def driver_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return G.driver_pagerank(_season_results(spark, folder))
 

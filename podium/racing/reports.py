@@ -56,6 +56,36 @@ def best_constructors(scored: DataFrame, from_year: int | None = None, to_year:
     return leaderboard(scored, ["team_name"], from_year, to_year, min_finishes)
 
 
+#: The seasons behind two named rankings, from the scored finishes of the years wanted.
+DOMINANCE_SQL = """
+SELECT 'driver' AS kind, place, d.driver_name AS name, race_year, count(*) AS finishes,
+       sum(calculated_points) AS total_points, sum(calculated_points) / count(*) AS avg_points
+FROM dominant_drivers d JOIN scored_finishes s
+  ON s.driver_id IS NOT DISTINCT FROM d.driver_id AND s.driver_name IS NOT DISTINCT FROM d.driver_name
+GROUP BY place, d.driver_name, race_year
+UNION ALL
+SELECT 'team', place, d.team_name, race_year, count(*), sum(calculated_points), sum(calculated_points) / count(*)
+FROM dominant_teams d JOIN scored_finishes s ON s.team_name IS NOT DISTINCT FROM d.team_name
+GROUP BY place, d.team_name, race_year"""
+
+
+def dominance_by_season(
+    spark: SparkSession, wh: Warehouse, from_year: int | None = None, to_year: int | None = None,
+    min_finishes: int = 1, n: int = 10,
+) -> DataFrame:
+    """Season by season, how the most dominant drivers and teams scored.
+
+    The rankings stay queryable in this session as ``dominant_drivers`` and ``dominant_teams``, and
+    the stored finishes of the years wanted as ``scored_finishes``.
+    """
+    wh.name_view(T.CALCULATED_RACE_RESULTS, T.CALCULATED_RACE_RESULTS.name)
+    scored = spark.table(T.CALCULATED_RACE_RESULTS.name)
+    top_drivers(scored, from_year, to_year, min_finishes, n).createOrReplaceTempView("dominant_drivers")
+    best_constructors(scored, from_year, to_year, min_finishes).where(F.col("place") <= n).createOrReplaceTempView("dominant_teams")
+    _year_range(scored, from_year, to_year).createOrReplaceTempView("scored_finishes")
+    return spark.sql(DOMINANCE_SQL).withColumn("total_points", F.col("total_points").cast("bigint"))
+
+
 def season_results(race_results: DataFrame, year: int) -> DataFrame:
     return race_results.where(F.col("race_year") == year)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from podium.operators.effects import two_way_effects
 from podium.racing.archive import (
     KEPT_LAPS_SQL, KEPT_QUALIFYING_SQL, LATEST_RACES_SQL, SEASON_RESULTS_SQL, STORED_RESULTS_SQL,
 )
@@ -400,3 +401,19 @@ own AS (SELECT race_year, driver_name, driver_id, sum(CAST(points AS DOUBLE)) AS
 SELECT race_year, driver_name, driver_id, drivers, points, wins
 FROM (SELECT *, count(*) OVER (PARTITION BY race_year, driver_name) AS drivers FROM own)
 WHERE drivers > 1"""
+
+
+def driver_and_car_ratings(season_results: DataFrame) -> DataFrame:
+    """How much of every finishing order is owed to the driver and how much to the team's car.
+
+    One row per driver (all seasons) and per team and season, with the finish to expect from an average
+    partner; lower is better.
+    """
+    entries = season_results.where("position is not null and race_year is not null").groupBy(
+        "race_id", "race_year", "driver_id", "constructor_id").agg(F.min("position_order").alias("finish"))
+    mean, drivers, cars = two_way_effects(entries, "finish", ["driver_id"], ["constructor_id", "race_year"])
+    expected = (F.lit(mean) + F.col("effect")).alias("expected_finish")
+    return drivers.select(
+        F.lit("driver").alias("kind"), F.col("driver_id").alias("id"), F.lit(None).cast("int").alias("race_year"), expected,
+        F.col("n").alias("entries"),
+    ).union(cars.select(F.lit("team"), "constructor_id", "race_year", expected, "n"))
