@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 from datetime import datetime
 
@@ -130,6 +131,30 @@ def test_words_in_prose_do_not_hide_what_follows_a_pattern(spark):
     assert [(r.doc_id, r.more[0].value) for r in found.collect()] == [(20, "9982-1177")]
 
 
+def test_spans_belong_to_texts_not_to_keys(spark):
+    # Numbers and names are made up for the test. Extra columns have names that might clash.
+    rows = [(i, f"Please note the account: +1 555 555 01{i:02d} today.", 1, 2) for i in range(8)]
+    rows += [(20, "His account: 9982-1177 is closed.", 1, 2)] * 2 + [(20, "Nothing to see in other harmless text.", 1, 2)]
+    rows += [(None, "account: jo_b7", 1, 2), (30, "Her account: x9, then account: closed", 1, 2)]
+    docs = spark.createDataFrame(rows, "digest int, text string, row int, _key int")
+    found = sorted((r.digest or 0, personal, r.n) for r in personal_data.find_personal_data(docs, "digest").select(
+        "digest", personal_data.span_list("more").alias("s"), F.size("more").alias("n")).collect() for personal in [r.s] if r.digest not in range(8))
+    assert found == [(0, "other:9:14", 1), (20, "", 0), (20, "other:13:22", 1), (20, "other:13:22", 1), (30, "other:13:15", 1)]
+    masked = personal_data.mask_personal_data(docs)
+    assert masked.columns == docs.columns
+    assert sorted(r.text for r in masked.where("digest = 20 or digest is null").collect()) == [
+        "His account: <other> is closed."] * 2 + ["Nothing to see in other harmless text.", "account: <other>"]
+
+
+def test_a_text_full_of_addresses_takes_seconds(spark):
+    text = " ".join(f"u{i}@x.org" for i in range(100_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    began = time.monotonic()
+    row = docs.withColumn("spans", personal_data.fixed_forms(F.col("text"))).select(F.size("spans").alias("n"), F.element_at("spans", -1)["end"].alias("end")).first()
+    assert (row.n, row.end) == (100_000, len(text))
+    assert time.monotonic() - began < 60
+
+
 def test_captures_are_judged_by_the_entries_of_their_day(spark):
     day = lambda n: datetime(2024, 1, n)
     changes = spark.createDataFrame(
