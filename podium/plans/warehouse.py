@@ -101,6 +101,10 @@ class Records:
 
     def read(self, kind: str) -> list[Row]:
         """All records of a kind, the oldest first."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{kind}")
+        conf = self.spark._jsparkSession.sessionState().newHadoopConf()
+        if not folder.getFileSystem(conf).exists(folder):
+            return []
         try:
             rows = self.spark.read.schema(self.SCHEMA).parquet(f"{self.path}/{kind}/*").collect()
         except AnalysisException:
