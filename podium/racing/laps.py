@@ -182,12 +182,9 @@ def heavy_lap_drivers(laps: DataFrame, share: float = 0.01) -> DataFrame:
     driver, so the exact count is as cheap as a sketch; a hot driver costs nothing extra.
     """
     per_driver = laps.groupBy("driver_id").agg(F.count(F.lit(1)).alias("laps"))
-    total = F.sum("laps").over(Window.partitionBy())
-    return (
-        per_driver.withColumn("_n", total)
-        .where(F.col("laps") >= F.lit(share) * F.col("_n"))
-        .select("driver_id", F.col("laps").cast("double").alias("laps"))
-    )
+    total = per_driver.agg(F.sum("laps")).scalar()
+    return per_driver.where(F.col("laps") >= F.lit(share) * total).select(
+        "driver_id", F.col("laps").cast("double").alias("laps"))
 
 
 HEAVY_LAP_DRIVERS_SQL = f"""WITH {KEPT_LAPS_SQL},

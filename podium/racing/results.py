@@ -65,16 +65,21 @@ def distinct_drivers_per_season(season_results: DataFrame, lg_config_k: int = 12
 
 
 def driver_career_summary(season_results: DataFrame) -> DataFrame:
-    win = F.when(F.col("position") == 1, F.col("race_id"))
-    podium = F.when(F.col("position").between(1, 3), F.col("race_id"))
-    return season_results.groupBy("driver_id").agg(
-        F.countDistinct("race_id").alias("starts"),
-        F.countDistinct(win).alias("wins"),
-        F.countDistinct(podium).alias("podiums"),
+    """Starts, wins, podiums, points and seasons of every driver; several entries in a race are one start."""
+    per_race = season_results.groupBy("driver_id", "race_id").agg(
+        F.min("position").alias("best"),
         F.sum(F.col("points").cast("double")).alias("points"),
         F.min("race_year").alias("first_season"),
         F.max("race_year").alias("last_season"),
     )
+    return per_race.groupBy("driver_id").agg(
+        F.count("race_id").alias("starts"),
+        F.count_if(F.col("best") == 1).alias("wins"),
+        F.count_if(F.col("best") <= 3).alias("podiums"),
+        F.sum("points").alias("points"),
+        F.min("first_season").alias("first_season"),
+        F.max("last_season").alias("last_season"),
+    )
 
 
 DRIVER_CAREER_SUMMARY_SQL = f"""{WITH_SEASONS}
@@ -207,11 +212,9 @@ WHERE q.driver_id IS NOT NULL"""
 
 def race_weekend_summary(season_results: DataFrame, qualifying: DataFrame, laps: DataFrame) -> DataFrame:
     """Winner, pole sitter and fastest lap of every race with a stored result."""
-    races = season_results.groupBy("race_id").agg(F.first("race_year").alias("race_year"))
-    winners = (
-        season_results.where(F.col("position") == 1)
-        .groupBy("race_id").agg(F.min_by("driver_id", "result_id").alias("winner_id"))
-    )
+    winner = F.min(F.when(F.col("position") == 1, F.struct("result_id", "driver_id")))
+    races = season_results.groupBy("race_id").agg(
+        F.first("race_year").alias("race_year"), winner["driver_id"].alias("winner_id"))
     poles = (
         qualifying.where(F.col("position") == 1)
         .groupBy("race_id").agg(F.min_by("driver_id", "qualify_id").alias("pole_id"))
@@ -220,8 +223,7 @@ def race_weekend_summary(season_results: DataFrame, qualifying: DataFrame, laps:
         "race_id", F.col("_f.driver_id").alias("fastest_lap_id"), F.col("_f.milliseconds").alias("fastest_lap_ms")
     )
     return (
-        races.join(winners, "race_id", "left")
-        .join(poles, "race_id", "left")
+        races.join(poles, "race_id", "left")
         .join(fastest, "race_id", "left")
         .select("race_id", "race_year", "winner_id", "pole_id", "fastest_lap_id", "fastest_lap_ms")
     )
