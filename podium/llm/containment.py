@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from podium.llm.arrowtext import span_hashes, text_blocks
+from podium.session import materialize
 
 #: With 40 hash functions, an item that shares the least shingles asked for with a window four times
 #: its size is missed once in 100,000 times.
@@ -150,20 +151,47 @@ def add_contained_items(
     An item counts if the text holds at least the share ``least`` of its distinct shingles of
     ``width`` words, in any order and place. Entries are (item, shared, shingles). Items of fewer
     words are one shingle and match only a text of the same words; NULL and empty texts and items
-    match nothing. Repeated items are reported once. Items are searched in blocks of at most 20,000,
-    so what travels to the tasks is bounded; documents are neither shuffled nor cut.
+    match nothing. Repeated items are reported once. A column ``name`` of ``docs`` is replaced.
+    Documents are neither shuffled nor cut. Items are searched in blocks of about 20,000; after each
+    block but the last the documents are written with what was found, so only one block's index is
+    held at a time, however many items there are.
     """
-    kind = items.schema[item_key].dataType
+    schema = _hits_schema(items, item_key)
+    docs = docs.withColumn(name, F.array().cast(schema))
+    for search, last in _searches(items, item_key, item_text, width, least):
+        docs = docs.withColumn(name, F.concat(name, search(plain_words(F.col(text)))))
+        if not last:
+            docs = materialize(docs, "searched-documents")
+    return docs
+
+
+def drop_containing(
+    docs: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id", item_text: str = "text",
+    width: int = 5, least: float = 0.8,
+) -> DataFrame:
+    """The rows of ``docs`` whose text contains none of the items, as ``add_contained_items`` finds them."""
+    for search, last in _searches(items, item_key, item_text, width, least):
+        docs = docs.where(F.size(search(plain_words(F.col(text)))) == 0)
+        if not last:
+            docs = materialize(docs, "searched-documents")
+    return docs
+
+
+def _hits_schema(items: DataFrame, item_key: str) -> str:
+    return f"array<struct<item:{items.schema[item_key].dataType.simpleString()},shared:bigint,shingles:bigint>>"
+
+
+def _searches(
+    items: DataFrame, item_key: str, item_text: str, width: int, least: float
+) -> Iterator[tuple[Callable[[Column], Column], bool]]:
+    """For each block of items the function that finds them in plain texts, and whether it is the last."""
     wanted = items.select(F.col(item_key).alias("k"), plain_words(F.col(item_text)).alias("t"))
     wanted = wanted.where("t <> ''").distinct()
     blocks = -(-wanted.count() // ITEMS_AT_ONCE)
-    schema = f"array<struct<item:{kind.simpleString()},shared:bigint,shingles:bigint>>"
-    found = F.array().cast(schema)
     for block in range(blocks):
         part = wanted.where(F.pmod(F.xxhash64("k", "t"), F.lit(blocks)) == block)
         index = ItemIndex([tuple(row) for row in part.collect()], width, least)
-        found = F.concat(found, _search(index, schema)(plain_words(F.col(text))))
-    return docs.withColumn(name, found)
+        yield _search(index, _hits_schema(items, item_key)), block == blocks - 1
 
 
 def _search(index: ItemIndex, schema: str) -> Callable[[Column], Column]:

@@ -105,10 +105,11 @@ def learn_grades(
     """Learns from at most ``most`` rated documents, those whose keys have the smallest hashes.
 
     Grades are 0, 1, 2 and so on. None if no rated document has a text. Ratings with a NULL are
-    ignored.
+    ignored; of several ratings of one document the lowest counts. The sample is put in order before
+    training, so the model depends on what the tables hold, not on how their rows are dealt.
     """
     chosen = ratings.select(key, F.col(grade).cast("int").alias("grade")).dropna()
-    chosen = chosen.orderBy(F.xxhash64(key), key).limit(most)
+    chosen = chosen.groupBy(key).agg(F.min("grade").alias("grade")).orderBy(F.xxhash64(key), key).limit(most)
     rated = docs.select(key, F.lower(text).alias("text")).dropna().join(F.broadcast(chosen), key)
 
     def features(batches):
@@ -122,8 +123,10 @@ def learn_grades(
     sample = rated.select("text", "grade").mapInArrow(features, "features array<int>, grade int").toArrow()
     if not sample.num_rows:
         return None
-    texts = [np.asarray(x.values) for x in sample.column("features").combine_chunks()]
-    grades = sample.column("grade").to_numpy()
+    rated_texts = sorted(
+        zip(sample.column("grade").to_pylist(), (np.asarray(x.values) for x in sample.column("features").combine_chunks()), strict=True),
+        key=lambda row: (row[0], row[1].tobytes()))
+    texts, grades = [text for _, text in rated_texts], np.array([grade for grade, _ in rated_texts])
     model = GradeModel(max(int(grades.max()) + 1, 2))
     model.fit(texts, grades)
     return model

@@ -83,8 +83,9 @@ def log_ratios(corpus: DataFrame, text: str = "text") -> DataFrame:
     """(group, part, ratios): per bucket, the log of its share in trusted documents over its share in the group.
 
     ``corpus`` has ``group``, ``part`` and ``is_trusted`` besides the text. The trusted documents of
-    a part are left out of that part's ratios. Where fewer than ``BUCKETS`` trusted n-grams remain
-    there is no row. Tasks count buckets before anything is shuffled.
+    a part are left out of that part's ratios. Trusted shares are smoothed by ``BUCKETS`` n-grams
+    dealt as in the whole group: the fewer trusted ones there are, the nearer all ratios come to 0.
+    Tasks count buckets before anything is shuffled.
     """
     grams = corpus.select(
         "group", F.when(F.col("is_trusted"), F.col("part")).alias("part"), word_hashes(F.col(text)).alias("words")
@@ -104,23 +105,38 @@ def log_ratios(corpus: DataFrame, text: str = "text") -> DataFrame:
     tables = others.groupBy("group", "part").agg(
         F.sum("corpus").alias("total"), F.sum("trusted").alias("trusted_total"), F.count_if(F.col("corpus") > 0).alias("used"),
         F.sort_array(F.collect_list(F.struct("bucket", "corpus", "trusted"))).alias("counts"),
-    ).where(F.col("trusted_total") >= BUCKETS)
-    ratio = lambda n: (
-        F.ln((n["trusted"] + 1) / (F.col("trusted_total") + F.col("used")))
-        - F.ln((n["corpus"] + 1) / (F.col("total") + F.col("used")))).cast("float")
+    )
+
+    def ratio(n: Column) -> Column:
+        share = (n["corpus"] + 1) / (F.col("total") + F.col("used"))
+        return F.ln((n["trusted"] / share + BUCKETS) / (F.col("trusted_total") + BUCKETS)).cast("float")
+
     return tables.select("group", "part", F.transform("counts", ratio).alias("ratios"))
 
 
-def least_ratios(scored: DataFrame, least_trusted: int = 20) -> DataFrame:
+def least_ratios(scored: DataFrame, groups: DataFrame, weight: int = 20) -> DataFrame:
     """(group, least): the log ratio under which a text lies far outside the trusted ones of its group.
 
     That is three times the distance between their quartiles below the lower one. ``scored`` holds
-    the trusted documents; groups with fewer than ``least_trusted`` get no row.
+    the trusted documents. Quartiles are exact for ratios rounded to thousandths, so they do not
+    depend on how rows are dealt. Those of a group are averaged with those of all trusted documents,
+    which weigh as much as ``weight`` documents; their lower quartile counts as 0 if it is above.
     """
-    quartiles = scored.groupBy("group").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("log_ratio", [0.25, 0.75], 10_000).alias("q"))
-    return quartiles.where(F.col("n") >= least_trusted).select(
-        "group", (F.get("q", F.lit(0)) - 3 * (F.get("q", F.lit(1)) - F.get("q", F.lit(0)))).alias("least"))
+    def quartiles(by: list[str]) -> DataFrame:
+        q = F.percentile(F.round("log_ratio", 3), [0.25, 0.75])
+        return scored.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
+            *by, "n", F.get("q", F.lit(0)).alias("low"), (F.get("q", F.lit(1)) - F.get("q", F.lit(0))).alias("width"))
+
+    whole = quartiles([]).first()
+    if not whole.n:
+        return groups.select("group", F.lit(None).cast("double").alias("least"))
+    n = F.coalesce("n", F.lit(0))
+
+    def blended(own: str, of_all: float) -> Column:
+        return (n * F.coalesce(own, F.lit(0.0)) + weight * of_all) / (n + weight)
+
+    return groups.join(quartiles(["group"]), "group", "left").select(
+        "group", (blended("low", min(whole.low, 0.0)) - 3 * blended("width", whole.width)).alias("least"))
 
 
 def apply_quality_rules(
@@ -131,8 +147,8 @@ def apply_quality_rules(
     ``trusted`` holds the keys of documents known to be good. ``log_ratio`` is the mean over a
     text's words and word pairs of how much likelier they are in trusted documents than in the
     corpus. Both are counted within each value of the column ``group``, such as the language, so
-    that a group with few trusted documents is not taken for a bad one; it is 0 where these are too
-    few to tell. Documents far below the trusted ones of their group are not kept. ``base_failed``
+    that a group with few trusted documents is not taken for a bad one; the fewer there are, the
+    nearer it is to 0. Documents far below the trusted ones of their group are not kept. ``base_failed``
     marks texts with under 50 words or with over half of them in repeated runs; those are never
     kept. NULL texts count as empty, rows with a NULL key are judged by their text alone, NULL
     groups form one group with empty ones, and repeated rows stay.
@@ -141,16 +157,17 @@ def apply_quality_rules(
     marks = trusted.select(F.col(key)).where(F.col(key).isNotNull()).distinct().withColumn("is_trusted", F.lit(True))
     name = F.coalesce(F.col(group).cast("string"), F.lit("")) if group else F.lit("")
     dealt = docs.select(key, text, name.alias("group"), F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int").alias("part"))
-    ratios = log_ratios(dealt.join(marks.hint("merge"), key, "left"), text)
+    # Written tables have a known size, by which Spark decides whether to send them to every task.
+    ratios = materialize(log_ratios(dealt.join(marks.hint("merge"), key, "left"), text), "n-gram-ratios")
     total = F.aggregate(gram_buckets(), F.lit(0.0), lambda done, bucket: done + F.get("ratios", bucket))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "log_ratio"]
-    # One row of ratios for each group and part.
     scored = materialize(
-        with_text_measures(dealt, text).drop(text).join(F.broadcast(ratios), ["group", "part"], "left")
+        with_text_measures(dealt, text).drop(text).join(ratios, ["group", "part"], "left")
         .withColumn("log_ratio", F.coalesce(total / F.greatest(2 * F.col("n_words"), F.lit(1)), F.lit(0.0)))
         .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
         .select(key, "group", *measures), "quality-scores")
-    least = least_ratios(scored.where(~F.col("base_failed")).join(marks.hint("merge"), key))
-    return scored.join(F.broadcast(least), "group", "left").select(
+    least = materialize(least_ratios(
+        scored.where(~F.col("base_failed")).join(marks.hint("merge"), key), scored.select("group").distinct()), "least-ratios")
+    return scored.join(least, "group", "left").select(
         key, *measures,
         (~F.col("base_failed") & F.coalesce(F.col("log_ratio") >= F.col("least"), F.lit(True))).alias("kept"))

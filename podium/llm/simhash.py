@@ -140,8 +140,12 @@ def near_pairs(prints: DataFrame, distance: int = 3, sample: int = 2048) -> Data
     driver, to choose the cheapest way of probing.
     """
     total = prints.count()
+    if total < 2:
+        return prints.select(
+            F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b"), F.col("node").alias("a_node"),
+            F.col("node").alias("b_node")).limit(0)
     drawn = prints.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(sample).select("fingerprint")
-    known = np.array([row[0] for row in drawn.collect()] or [0], np.int64).view(np.uint64)
+    known = np.array([row[0] for row in drawn.collect()], np.int64).view(np.uint64)
     plan = plan_probes(known, total, distance)
 
     def signed(bits: Iterable[int]) -> int:

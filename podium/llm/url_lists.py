@@ -12,15 +12,19 @@ from podium.session import materialize
 
 
 def host_of(url: Column) -> Column:
-    """The lower-case host of a URL, without user, port and closing dot; NULL if it has none."""
-    host = F.regexp_extract(F.lower(url), r"^\s*[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#\s]+)", 1)
+    """The lower-case host of a URL, without user, port and closing dot; NULL if it has none.
+
+    IPv6 addresses keep their brackets.
+    """
+    host = F.regexp_extract(F.lower(url), r"^\s*[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(\[[0-9a-f:.]+\]|[^/:?#\s\[\]]+)", 1)
     return F.nullif(F.rtrim(host, F.lit(".")), F.lit(""))
 
 
 def domains_of(host: Column) -> Column:
-    """The host and all domains above it: ``a.b.org``, ``b.org``, ``org``."""
+    """The host and all domains above it: ``a.b.org``, ``b.org``, ``org``. An IP address has none above it."""
     labels = F.split(host, r"\.")
-    return F.transform(labels, lambda label, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
+    return F.when(host.rlike(r"^\[|^[0-9.]+$"), F.array(host)).otherwise(
+        F.transform(labels, lambda label, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), ".")))
 
 
 def validity_intervals(changes: DataFrame) -> DataFrame:

@@ -57,6 +57,19 @@ def test_items_are_found_inside_long_documents(spark):
     }
     assert {(r.doc_id, hit.item) for r in found.collect() for hit in r.contained} == expected
     assert (1, 1) in expected and (52, 92) in expected and (0, 0) not in expected
+    clean = containment.drop_containing(
+        spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    assert {r.doc_id for r in clean.collect()} == {d for d, _ in docs} - {d for d, _ in expected}
+
+
+def test_items_searched_in_several_blocks(spark, monkeypatch):
+    items = spark.createDataFrame([(i, prose(12)) for i in range(20)], "item_id int, text string")
+    texts = [(r.item_id, f"{prose(40)} {r.text} {prose(40)}") for r in items.collect()] + [(90, prose(90)), (91, None)]
+    docs = spark.createDataFrame(texts, "doc_id int, text string")
+    monkeypatch.setattr(containment, "ITEMS_AT_ONCE", 7)
+    found = containment.add_contained_items(docs, items).collect()
+    assert {(r.doc_id, *(hit.item for hit in r.contained)) for r in found} == {(i, i) for i in range(20)} | {(90,), (91,)}
+    assert {r.doc_id for r in containment.drop_containing(docs, items).collect()} == {90, 91}
 
 
 def test_languages_of_held_out_texts(spark):
@@ -106,6 +119,15 @@ def test_clean_texts_of_a_language_with_few_trusted_ones_are_kept(spark):
     assert {r.log_ratio for r in found if 400 <= r.doc_id < 420} == {0}
 
 
+def test_verdicts_do_not_depend_on_how_rows_are_dealt(spark):
+    rows = [(i, prose(60) + " ###" * (i % 7 == 0) * 40, "aa") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    trusted = docs.where("doc_id % 7 > 2").select("doc_id")
+    found = [sorted(map(tuple, quality_rules.apply_quality_rules(table, trusted, group="lang").collect()))
+             for table in (docs.coalesce(1), docs.repartition(7, "text"))]
+    assert found[0] == found[1]
+
+
 def test_personal_data_of_fixed_form_and_from_context(spark):
     rows = [(i, f"Please note the account: +1 555 555 01{i:02d} today.") for i in range(8)]
     rows += [(20, "His account: 9982-1177 is closed."), (21, "in 2024 and 123456 items"), (22, None), (23, ""),
@@ -171,6 +193,17 @@ def test_captures_are_judged_by_the_entries_of_their_day(spark):
         1: None, 2: "bad.org", 3: None, 4: "bad.org", 5: "x.bad.org", 6: None, 7: None, 8: None, 9: None}
 
 
+def test_hosts_of_addresses(spark):
+    urls = {
+        "http://[2001:DB8::1]/a": ("[2001:db8::1]", ["[2001:db8::1]"]), "http://u:p@[::1]:80": ("[::1]", ["[::1]"]),
+        "ftp://10.1.2.3:21/x": ("10.1.2.3", ["10.1.2.3"]), "http://a.b.org?q": ("a.b.org", ["a.b.org", "b.org", "org"]),
+        "http://[": (None, None), "no url": (None, None),
+    }
+    host = url_lists.host_of(F.col("url"))
+    found = spark.createDataFrame([(url,) for url in urls], "url string").select("url", host.alias("h"), url_lists.domains_of(host).alias("d"))
+    assert {r.url: (r.h, r.d) for r in found.collect()} == urls
+
+
 def test_grades_of_held_out_texts(spark):
     def text(grade):
         return prose(60) + ["  nasty awful", " ### *** ###", " fine"][grade] + " " + prose(20)
@@ -184,6 +217,15 @@ def test_grades_of_held_out_texts(spark):
     assert len(found) == 152 and (model.thresholds[1:] > model.thresholds[:-1]).all()
 
 
+def test_grades_do_not_depend_on_how_rows_are_dealt(spark):
+    docs = spark.createDataFrame([(i, prose(20) + " bad" * (i % 2)) for i in range(100)], "doc_id int, text string")
+    ratings = docs.select("doc_id", (1 - F.col("doc_id") % 2).alias("grade"))
+    # Of several ratings of one document the lowest counts.
+    more = ratings.union(ratings.where("grade = 0").withColumn("grade", F.lit(1)))
+    models = [grades.learn_grades(docs.coalesce(1), ratings), grades.learn_grades(docs.repartition(5, "text"), more)]
+    assert (models[0].weights == models[1].weights).all() and models[0].first == models[1].first
+
+
 def test_licences_by_their_sentences(spark):
     grant = licences.SENTENCES["mit-grant"][0]
     texts = [
