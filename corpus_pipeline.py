@@ -31,8 +31,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold an item of the benchmark."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = containment.add_contained_items(docs, items, "_contained")
-    return found.where(F.size("_contained") == 0).drop("_contained")
+    return containment.drop_containing(docs, items)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
