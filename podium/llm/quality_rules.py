@@ -139,6 +139,11 @@ def least_ratios(scored: DataFrame, groups: DataFrame, weight: int = 20) -> Data
         "group", (blended("low", min(whole.low, 0.0)) - 3 * blended("width", whole.width)).alias("least"))
 
 
+def _sent_if_small(table: DataFrame, most: int = 1000) -> DataFrame:
+    """Sends a written table of group figures to every task if it has at most ``most`` rows (some 32 MB of ratios)."""
+    return F.broadcast(table) if table.count() <= most else table
+
+
 def apply_quality_rules(
     docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", group: str | None = None
 ) -> DataFrame:
@@ -157,17 +162,16 @@ def apply_quality_rules(
     marks = trusted.select(F.col(key)).where(F.col(key).isNotNull()).distinct().withColumn("is_trusted", F.lit(True))
     name = F.coalesce(F.col(group).cast("string"), F.lit("")) if group else F.lit("")
     dealt = docs.select(key, text, name.alias("group"), F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int").alias("part"))
-    # Written tables have a known size, by which Spark decides whether to send them to every task.
     ratios = materialize(log_ratios(dealt.join(marks.hint("merge"), key, "left"), text), "n-gram-ratios")
     total = F.aggregate(gram_buckets(), F.lit(0.0), lambda done, bucket: done + F.get("ratios", bucket))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "log_ratio"]
     scored = materialize(
-        with_text_measures(dealt, text).drop(text).join(ratios, ["group", "part"], "left")
+        with_text_measures(dealt, text).drop(text).join(_sent_if_small(ratios), ["group", "part"], "left")
         .withColumn("log_ratio", F.coalesce(total / F.greatest(2 * F.col("n_words"), F.lit(1)), F.lit(0.0)))
         .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
         .select(key, "group", *measures), "quality-scores")
     least = materialize(least_ratios(
         scored.where(~F.col("base_failed")).join(marks.hint("merge"), key), scored.select("group").distinct()), "least-ratios")
-    return scored.join(least, "group", "left").select(
+    return scored.join(_sent_if_small(least), "group", "left").select(
         key, *measures,
         (~F.col("base_failed") & F.coalesce(F.col("log_ratio") >= F.col("least"), F.lit(True))).alias("kept"))
