@@ -292,6 +292,11 @@ def test_licences_as_published(spark):
         "provided that the above\ncopyright notice and this permission notice appear in all copies.": "isc-text",
         'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.':
             "apache-2.0-header",
+        "This is free and unencumbered software released into the public\ndomain.\n\nTHE SOFTWARE COMES WITHOUT WARRANTY.": "unlicense-text",
+        "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it and "
+        "redistribute it\nfreely, subject to the following restrictions:\n\n1. The origin of this software": "zlib-text",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa-4.0-reference",
+        "The code is released under the Eclipse Public License 2.0.": "epl-2.0-reference",
     }
     docs = spark.createDataFrame([(text,) for text in texts], "doc_id string").withColumn("text", F.col("doc_id"))
     found = [(r.doc_id, r.rule) for r in licences.find_licences(docs).collect()]
