@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -159,3 +160,30 @@ def test_rewinding_puts_back_what_each_drop_replaced(spark, scratch):
     assert wh.rewind([SPEC, SNAPSHOT], "b") == []
     assert wh.rewind([SPEC, SNAPSHOT], "a") == ["a"]
     assert not wh.exists(SPEC) and not wh.exists(SNAPSHOT)
+
+
+def test_values_of_a_range_share_a_folder_and_are_replaced_alone(spark, scratch):
+    spec = replace(SPEC, width=10)
+    wh = Warehouse(spark, scratch)
+
+    def load(step, rows, content):
+        source = spark.createDataFrame(rows, SCHEMA)
+        wh.commit(Write(step, spec, lambda: content(spec, source)))
+
+    def folders():
+        root = Path(wh.table_location(spec))
+        return {p.name: sorted(f.stat().st_mtime_ns for f in p.glob("*.parquet")) for p in root.glob("race_id_from=*")}
+
+    load("first", [(race, 7, 1, 1) for race in (-1, 0, 3, 9, 10, None)] + [(3, 8, 1, 1)], wh.upsert_rows)
+    before = folders()
+    assert set(before) == {f"race_id_from={start}" for start in (-10, 0, 10, "__HIVE_DEFAULT_PARTITION__")}
+    load("second", [(3, 7, 1, 2), (4, 7, 1, 2)], wh.upsert_rows)
+    rows = [(-1, 7, 1, 1), (0, 7, 1, 1), (3, 7, 1, 2), (3, 8, 1, 1), (4, 7, 1, 2), (9, 7, 1, 1), (10, 7, 1, 1), (None, 7, 1, 1)]
+    assert sorted(map(tuple, wh.read(spec).collect()), key=str) == sorted(rows, key=str)
+    # Race 3 and the rows without a race are replaced whole, races beside them stay.
+    for step, mode in (("third", "partitions"), ("fourth", "reload")):
+        load(step, [(3, 9, 1, 3), (None, 9, 1, 3)], lambda spec, source, mode=mode: (mode, wh.with_neighbours(spec, source)))
+        left = [row for row in rows if row[0] not in (3, None)] + [(3, 9, 1, 3), (None, 9, 1, 3)]
+        assert sorted(map(tuple, wh.read(spec).collect()), key=str) == sorted(left, key=str)
+    after = folders()
+    assert [after[f"race_id_from={start}"] == before[f"race_id_from={start}"] for start in (-10, 0, 10)] == [True, False, True]
