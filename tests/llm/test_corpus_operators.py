@@ -153,6 +153,14 @@ def test_words_in_prose_do_not_hide_what_follows_a_pattern(spark):
     assert [(r.doc_id, r.more[0].value) for r in found.collect()] == [(20, "9982-1177")]
 
 
+def test_patterns_are_learned_from_texts_without_digits_too(spark):
+    # Addresses and names are made up for the test.
+    rows = [(i, f"Write to the contact: {name}@example.org today.") for i, name in enumerate(["ann", "bo", "cy", "di"])]
+    rows += [(20, "His contact: bo-7741-x was closed.")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).where("size(more) > 0")
+    assert [(r.doc_id, r.more[0].value) for r in found.collect()] == [(20, "bo-7741-x")]
+
+
 def test_spans_belong_to_texts_not_to_keys(spark):
     # Numbers and names are made up for the test. Extra columns have names that might clash.
     rows = [(i, f"Please note the account: +1 555 555 01{i:02d} today.", 1, 2) for i in range(8)]
