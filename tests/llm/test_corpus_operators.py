@@ -287,6 +287,12 @@ GPL_NOTICE = """    This program is free software: you can redistribute it and/o
 """
 
 
+def test_licences_named_without_the_word(spark):
+    texts = ["The data is released under CC0 1.0.", "This work is available under CC BY 4.0.", "Published under GPLv3."]
+    found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [(0, "CC0-1.0"), (1, "CC-BY-4.0"), (2, "GPL-3.0-only")]
+
+
 def test_licences_as_published(spark):
     texts = {
         MIT_TEXT: "mit-text", "MIT License\n\n" + MIT_TEXT: "mit-full-text", " ".join(MIT_TEXT.split()[5:]): "mit-text",
