@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from podium.racing import jobs
+from podium.racing import jobs, models
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +42,15 @@ def test_lap_forecast_beats_last_lap(spark, folder):
     model = sum(abs(r.forecast_ms - r.actual_ms) for r in rows) / len(rows)
     naive = sum(abs(r.previous_ms - r.actual_ms) for r in rows) / len(rows)
     assert model < naive
+
+
+def test_retirement_risk_is_scored_by_column_arithmetic(spark):
+    # Made-up entries: drivers 0 and 1 of 4 retire from every other race.
+    entries = spark.range(80).selectExpr(
+        "id div 4 AS race_id", "id % 4 AS driver_id", "id % 2 AS constructor_id", "id div 4 % 3 AS circuit_id",
+        "CAST(2000 + id div 20 AS INT) AS race_year", "date_add(DATE'2000-01-01', CAST(id div 4 AS INT) * 90) AS date",
+        "IF(id % 4 < 2 AND id div 4 % 2 = 0, NULL, CAST(id % 4 AS INT)) AS position")
+    scored = models.retirement_risk_model(entries)
+    assert "UDF" not in scored._jdf.queryExecution().toString()
+    rows = scored.collect()
+    assert len(rows) == 20 and all(0 < r.probability < 1 for r in rows)
