@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from podium.plans.warehouse import TableSpec, Warehouse, Write, run_levels
+from podium.racing import tables as T
 
 SPEC = TableSpec("processed", "laps", (("race_id", "BIGINT"), ("driver_id", "BIGINT"), ("lap", "INT"),
                                        ("ms", "INT")), partition="race_id", keys=("race_id", "driver_id", "lap"))
@@ -187,3 +188,10 @@ def test_values_of_a_range_share_a_folder_and_are_replaced_alone(spark, scratch)
         assert sorted(map(tuple, wh.read(spec).collect()), key=str) == sorted(left, key=str)
     after = folders()
     assert [after[f"race_id_from={start}"] == before[f"race_id_from={start}"] for start in (-10, 0, 10)] == [True, False, True]
+
+
+def test_thousands_of_races_share_few_folders(spark):
+    races = spark.range(28_000)
+    for spec, most in ((T.RESULTS, 2), (T.PIT_STOPS, 2), (T.QUALIFYING, 2), (T.RACE_RESULTS, 2), (T.LAP_TIMES, 28)):
+        rows = races.selectExpr("id AS race_id", *[f"CAST(NULL AS {t}) AS {c}" for c, t in spec.columns if c != "race_id"])
+        assert spec.with_folder(rows).select(spec.folder).distinct().count() <= most
