@@ -195,3 +195,15 @@ def test_thousands_of_races_share_few_folders(spark):
     for spec, most in ((T.RESULTS, 2), (T.PIT_STOPS, 2), (T.QUALIFYING, 2), (T.RACE_RESULTS, 2), (T.LAP_TIMES, 28)):
         rows = races.selectExpr("id AS race_id", *[f"CAST(NULL AS {t}) AS {c}" for c, t in spec.columns if c != "race_id"])
         assert spec.with_folder(rows).select(spec.folder).distinct().count() <= most
+
+
+def test_records_are_stored_without_waiting_for_tasks(spark, scratch):
+    records = Warehouse(spark, scratch).records
+    spark.sparkContext.setJobGroup("records", "records of a write")
+    try:
+        records.add("steps", SPEC, run_id="run", step="load", state="staged")
+        assert not list(spark.sparkContext.statusTracker().getJobIdsForGroup("records"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    records.add("steps", SPEC, run_id="run", step="load", state="published")
+    assert [(r["step"], r["state"]) for r in records.read("steps")] == [("load", "staged"), ("load", "published")]
