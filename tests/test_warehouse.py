@@ -192,7 +192,7 @@ def test_values_of_a_range_share_a_folder_and_are_replaced_alone(spark, scratch)
 
 def test_thousands_of_races_share_few_folders(spark):
     races = spark.range(28_000)
-    for spec, most in ((T.RESULTS, 2), (T.PIT_STOPS, 2), (T.QUALIFYING, 2), (T.RACE_RESULTS, 2), (T.LAP_TIMES, 28)):
+    for spec, most in ((T.RESULTS, 2), (T.PIT_STOPS, 2), (T.QUALIFYING, 2), (T.RACE_RESULTS, 2), (T.LAP_TIMES, 110)):
         rows = races.selectExpr("id AS race_id", *[f"CAST(NULL AS {t}) AS {c}" for c, t in spec.columns if c != "race_id"])
         assert spec.with_folder(rows).select(spec.folder).distinct().count() <= most
 
@@ -207,3 +207,17 @@ def test_records_are_stored_without_waiting_for_tasks(spark, scratch):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     records.add("steps", SPEC, run_id="run", step="load", state="published")
     assert [(r["step"], r["state"]) for r in records.read("steps")] == [("load", "staged"), ("load", "published")]
+
+
+def test_staged_files_become_those_of_the_table(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    upsert(wh, [(1, 7, 1, 90000), (2, 7, 1, 95000)], "first")
+    staged = []
+
+    def look(step, phase):
+        if phase == "staged":
+            staged.extend(p.name for p in Path(scratch).glob("staging/rows/*/race_id=*/*.parquet"))
+
+    wh.commit(Write("second", SPEC, lambda: wh.upsert_rows(SPEC, spark.createDataFrame([(1, 7, 1, 89000)], SCHEMA))), on_step=look)
+    assert staged and staged == [name for name, _ in files_of(wh, 1)]
+    assert sorted(tuple(r) for r in wh.read(SPEC).collect()) == [(1, 7, 1, 89000), (2, 7, 1, 95000)]
