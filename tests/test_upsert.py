@@ -1,9 +1,10 @@
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from podium.operators.conform import keep_first
-from podium.operators.upsert import Conflicts, final_state, merge_columns, merge_rows
+from podium.operators.upsert import Conflicts, final_state, matched_keys, merge_columns, merge_matched, merge_rows
 
 SCHEMA = "k INT, p INT, v STRING"
 
@@ -34,6 +35,15 @@ def test_duplicate_stored_keys_are_each_replaced(spark):
     assert rows(merge_rows(target, source, ["k", "p"])) == [(1, 1, "z"), (1, 1, "z")]
 
 
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_merge_by_matched_keys_equals_the_merge_of_all_rows(spark, null_safe):
+    target = spark.createDataFrame([(1, 1, "a"), (1, 1, "a"), (2, 1, "b"), (4, 1, "d"), (None, 1, "n")], SCHEMA)
+    source = spark.createDataFrame([(1, 1, "z"), (2, 1, None), (3, 1, "c"), (3, 1, "c"), (None, 1, "m")], SCHEMA)
+    matched = matched_keys(target, source, ["k", "p"], null_safe)
+    kept, new = merge_matched(target, source, matched, ["k", "p"], null_safe)
+    assert rows(kept.union(new)) == rows(merge_rows(target, source, ["k", "p"], null_safe))
+
+
 def test_repeated_source_key_matching_a_stored_row_is_noticed(spark):
     target = spark.createDataFrame([(1, 1, "a"), (None, 1, "b")], SCHEMA)
     repeated_new = [(2, 1, "x"), (2, 1, "x"), (None, 1, "x"), (None, 1, "y")]

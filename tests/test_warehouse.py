@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from podium.plans import warehouse
 from podium.plans.warehouse import TableSpec, Warehouse, Write, run_levels
 from podium.racing import tables as T
 
@@ -32,6 +33,40 @@ def test_upsert_rewrites_only_touched_partitions(spark, scratch):
     assert rows == [(1, 7, 1, 90000), (1, 7, 2, 89000), (1, 8, 1, 92000), (2, 7, 1, 95000)]
 
 
+def test_new_rows_join_a_folder_whose_stored_rows_stay(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    upsert(wh, [(1, 7, 1, 90000), (2, 7, 1, 95000), (None, 7, 1, 99000)], "first")
+    one, two = files_of(wh, 1), files_of(wh, 2)
+    upsert(wh, [(1, 8, 1, 92000), (2, 7, 1, 94000), (None, 7, 1, 98000)], "second")
+    assert set(one) < set(files_of(wh, 1))
+    assert not set(two) & set(files_of(wh, 2))
+    monkeypatch.setattr(warehouse, "FILES_A_FOLDER", 1)
+    upsert(wh, [(1, 9, 1, 93000)], "third")
+    assert len(files_of(wh, 1)) == 1
+    rows = sorted((tuple(r) for r in wh.read(SPEC).collect()), key=str)
+    assert rows == [(1, 7, 1, 90000), (1, 8, 1, 92000), (1, 9, 1, 93000), (2, 7, 1, 94000),
+                    (None, 7, 1, 98000), (None, 7, 1, 99000)]
+
+
+def test_a_write_killed_while_adding_files_is_whole_for_the_next_run(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    upsert(wh, [(1, 7, 1, 90000), (2, 7, 1, 95000)], "first")
+    move, moved = wh._move, []
+
+    def die(source, target):
+        # Made up for the test: the run ends after one of two files has moved.
+        if moved:
+            raise InterruptedError
+        moved.append(target)
+        move(source, target)
+
+    monkeypatch.setattr(wh, "_move", die)
+    with pytest.raises(InterruptedError):
+        upsert(wh, [(1, 8, 1, 91000), (2, 8, 1, 96000)], "second")
+    rows = sorted(tuple(r) for r in Warehouse(spark, scratch).read(SPEC).collect())
+    assert rows == [(1, 7, 1, 90000), (1, 8, 1, 91000), (2, 7, 1, 95000), (2, 8, 1, 96000)]
+
+
 def test_rejected_upsert_leaves_the_table_as_it_was(spark, scratch):
     wh = Warehouse(spark, scratch)
     upsert(wh, [(1, 7, 1, 90000), (2, 7, 1, 95000)], "first")
