@@ -1,7 +1,10 @@
 """Reports and analyses on small tables with answers worked out by hand; all rows are made up."""
 
+import re
+
 from podium.racing import laps, quality, reports, results
 from podium.racing.presentation import touched_season_rows, touched_seasons
+from podium.session import scoped_conf
 
 RACE_RESULTS = (
     "race_year int, race_name string, race_id int, driver_name string, driver_nationality string, team string, "
@@ -97,6 +100,19 @@ def test_stopping_first_passes_the_car_ahead(spark):
     assert rows(found, "driver_id", "stop_lap", "rival_id", "rival_stop_lap", "gained") == [(1, 2, 2, 3, True)]
 
 
+def shuffle_keys(spark, build):
+    """The columns by which each shuffle of a plan deals its rows, when no side is small enough to broadcast."""
+    with scoped_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = build()._jdf.queryExecution().executedPlan().toString()
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)]
+
+
+def test_undercuts_shuffle_laps_and_stops_once(spark):
+    places = spark.createDataFrame([(9, 1, 1, 1)], "race_id int, driver_id int, lap int, position int").repartition("race_id")
+    stops = spark.createDataFrame([(9, 1, 2)], "race_id int, driver_id int, lap int").repartition("race_id")
+    assert shuffle_keys(spark, lambda: laps.undercut_outcomes(places, stops)) == [["race_id"], ["race_id"]]
+
+
 def test_bad_rows_are_set_aside_and_good_ones_stored(spark, scratch):
     tables = {
         "raw_races": ([("d1", 1), ("d2", 1)], "file_date string, raceId int"),
