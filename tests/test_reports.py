@@ -113,6 +113,14 @@ def test_undercuts_shuffle_laps_and_stops_once(spark):
     assert shuffle_keys(spark, lambda: laps.undercut_outcomes(places, stops)) == [["race_id"], ["race_id"]]
 
 
+def test_judging_rows_deals_them_out_by_race_and_driver_alone(spark):
+    rounds = spark.createDataFrame([(1, 7, 1, "d1")], "raceId int, driverId int, lap int, file_date string")
+    races = spark.createDataFrame([("d1", 1)], "file_date string, raceId int")
+    drivers = spark.createDataFrame([("d1", 7)], "file_date string, driverId int")
+    keys = shuffle_keys(spark, lambda: quality.judged_rows(rounds, ["raceId", "driverId", "lap"], races, drivers))
+    assert {column for found in keys for column in found} == {"raceId", "driverId"}
+
+
 def test_bad_rows_are_set_aside_and_good_ones_stored(spark, scratch):
     tables = {
         "raw_races": ([("d1", 1), ("d2", 1)], "file_date string, raceId int"),
